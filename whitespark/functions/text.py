@@ -54,12 +54,29 @@ def matches_any(lowered: Column, terms: Sequence[str]) -> Column:
     return lowered.rlike(pattern)
 
 
-def literal_hits(lowered: Column, terms: Sequence[str]) -> Column:
-    """Number of distinct literal terms contained in ``lowered`` (0 for NULL)."""
-    distinct = sorted(set(t for t in terms if t))
-    if not distinct:
-        return F.lit(0)
-    return sum((F.when(F.contains(lowered, F.lit(t)), 1).otherwise(0) for t in distinct), F.lit(0))
+def literal_hits(lowered: Column, terms: Sequence[str] | Column) -> Column:
+    """Number of distinct literal terms contained in ``lowered`` (0 for NULL).
+
+    ``terms`` is a list of strings or an array column.  The count is one
+    higher-order ``filter`` over the term array, so the plan stays small
+    however many terms there are."""
+    if not isinstance(terms, Column):
+        distinct = sorted(set(t for t in terms if t))
+        if not distinct:
+            return F.lit(0)
+        terms = F.array(*[F.lit(t) for t in distinct])
+    return F.coalesce(F.size(F.filter(terms, lambda t: F.contains(lowered, t))), F.lit(0))
+
+
+def term_arrays(groups: dict[str, Sequence[str]]) -> Column:
+    """A literal map from a label to the array of its distinct terms."""
+    pairs = []
+    for label in sorted(groups):
+        distinct = sorted(set(t for t in groups[label] if t))
+        pairs += [F.lit(label), F.array(*[F.lit(t) for t in distinct]).cast("array<string>")]
+    if not pairs:
+        return F.create_map().cast("map<string,array<string>>")
+    return F.create_map(*pairs)
 
 
 def unicode_lower(text: Column) -> Column:

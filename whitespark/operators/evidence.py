@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from whitespark.config import DEFAULT, AnalysisConfig
-from whitespark.functions.text import literal_hits, unicode_lower
+from whitespark.functions.text import literal_hits, term_arrays, unicode_lower
 from whitespark.operators.marts import focal_scope
 from whitespark.sources.rules import RuleSet
 
@@ -37,11 +37,8 @@ def browse_theme(evidence: DataFrame, theme: str | None = None, config: Analysis
 
 def quote_score(lowered: Column, category: Column, rules: RuleSet) -> Column:
     """Distinct quote terms of the row's own theme found literally in the text."""
-    chain = None
-    for label, terms in sorted(rules.quote_terms().items()):
-        hits = literal_hits(lowered, terms)
-        chain = F.when(category == F.lit(label), hits) if chain is None else chain.when(category == F.lit(label), hits)
-    return (F.lit(0) if chain is None else chain.otherwise(F.lit(0))).cast("int")
+    terms = F.try_element_at(term_arrays(rules.quote_terms()), category)
+    return F.coalesce(literal_hits(lowered, terms), F.lit(0)).cast("int")
 
 
 def _quotable(fct: DataFrame, rules: RuleSet) -> DataFrame:

@@ -152,3 +152,9 @@ class ReviewModel:
     def opportunity_brief(self) -> DataFrame:
         return evidence.opportunity_brief(self.whitespace_summary, self.theme_review_share, self.concept_lookup,
                                           self.theme_quotes, self.headline_themes)
+
+    def use(self, name: str, df: DataFrame) -> DataFrame:
+        """Make ``df`` (for example a stored copy) the model's ``name`` layer, so
+        later layers read it instead of recomputing it."""
+        self.__dict__[name] = df
+        return df

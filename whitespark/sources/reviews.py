@@ -41,9 +41,9 @@ def read_reviews_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
         if isinstance(field.dataType, T.StringType):
             typed.append(c.alias(field.name))
         elif isinstance(field.dataType, T.IntegerType):
-            typed.append(F.try_cast(F.try_cast(c, "decimal(38,6)"), "int").alias(field.name))
+            typed.append(c.try_cast("decimal(38,6)").try_cast("int").alias(field.name))
         else:
-            typed.append(F.try_cast(c, field.dataType.simpleString()).alias(field.name))
+            typed.append(c.try_cast(field.dataType).alias(field.name))
     return raw.select(*typed)
 
 
