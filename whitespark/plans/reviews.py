@@ -230,3 +230,26 @@ def approx_brand_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct reviewers and products per brand."""
     m = ReviewModel(spark, data_dir)
     return marts.approx_brand_reach(m.fct_reviews, m.dim_products)
+
+
+def review_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Six-month forecast of focal review and desire volume from the monthly trend."""
+    from whitespark.operators.forecast import review_volume_forecast as forecast
+
+    return forecast(ReviewModel(spark, data_dir).sentiment_over_time, horizon=6)
+
+
+def desire_text_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Focal desire texts grouped into data-driven clusters, described by their words."""
+    from whitespark.operators.clusters import cluster_desire_texts, describe_clusters, desire_texts
+
+    texts = desire_texts(ReviewModel(spark, data_dir).fct_reviews)
+    return describe_clusters(cluster_desire_texts(texts, k=8))
+
+
+def rule_term_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews matched by each complaint, desire and theme term."""
+    from whitespark.operators.lexicon import rule_term_hits as hits
+
+    m = ReviewModel(spark, data_dir)
+    return hits(m.fct_reviews, m.rule_terms, m.rules)
