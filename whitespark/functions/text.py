@@ -38,12 +38,37 @@ def literal_regex(term: str) -> str:
     return "".join(ch if _PLAIN.fullmatch(ch) else ("\\" + ch if ch.isascii() else ch) for ch in term)
 
 
+def _tokens(term: str) -> list[str]:
+    return ["[^\\n]" if ch == "." else literal_regex(ch) for ch in term]
+
+
 def any_term_regex(terms: Iterable[str]) -> str | None:
-    """One alternation of all terms, or None when there are none."""
-    parts = sorted({term_regex(t) for t in terms if t})
-    if not parts:
+    """One regex that finds any of ``terms``, or None when there are none.
+
+    The terms are merged into a prefix tree, so at each text position the
+    engine follows one branch per next character instead of trying every
+    term in turn.  A term that extends another (``lack``, ``lacks``) adds
+    nothing to a test for any match and is dropped."""
+    root: dict = {}
+    for term in sorted({t for t in terms if t}):
+        node = root
+        for tok in _tokens(term):
+            if node.get("") is True:
+                break
+            node = node.setdefault(tok, {})
+        else:
+            node.clear()
+            node[""] = True
+    if not root:
         return None
-    return "(?:" + "|".join(parts) + ")"
+
+    def emit(node: dict) -> str:
+        if node.get("") is True:
+            return ""
+        branches = [tok + emit(child) for tok, child in sorted(node.items())]
+        return branches[0] if len(branches) == 1 else "(?:" + "|".join(branches) + ")"
+
+    return emit(root)
 
 
 def matches_any(lowered: Column, terms: Sequence[str]) -> Column:

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from whitespark.config import DEFAULT, AnalysisConfig
-from whitespark.functions.text import any_term_regex, literal_hits, unicode_lower
+from whitespark.functions.matcher import any_of, term_ids
+from whitespark.functions.text import unicode_lower
 from whitespark.sources.rules import RuleSet
 
 
@@ -203,16 +204,13 @@ def snapshot_line_changes(snapshots: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def theme_line_hits(catalog: DataFrame, rules: RuleSet) -> DataFrame:
-    """(theme label) rows, one per catalog line and theme it mentions."""
-    lowered = unicode_lower(F.col("content_text"))
-    hits = []
-    for label, terms in rules.themes():
-        pattern = any_term_regex(terms)
-        if pattern is not None:
-            hits.append(F.when(lowered.rlike(pattern), F.lit(label)))
-    if not hits:
+    """One row per catalog line and theme it mentions (desire_category)."""
+    ids = term_ids(unicode_lower(F.col("content_text")), rules.matching_spec(("theme",)))
+    labels = [F.when(any_of(F.col("_ids"), rules.ids_of("theme", label)), F.lit(label)) for label, _ in rules.themes()]
+    if not labels:
         return catalog.select(F.lit(None).cast("string").alias("desire_category")).where(F.lit(False))
-    return catalog.select(F.explode(F.array(*hits)).alias("desire_category")).where(F.col("desire_category").isNotNull())
+    return catalog.select(ids.alias("_ids")).select(F.explode(F.array(*labels)).alias("desire_category")) \
+        .where(F.col("desire_category").isNotNull())
 
 
 def catalog_gaps(summary: DataFrame, catalog: DataFrame, rules: RuleSet, labels: DataFrame) -> DataFrame:
@@ -234,7 +232,8 @@ def search_evidence(catalog: DataFrame, terms: Sequence[str], k: int = 10) -> Da
     """The ``k`` catalog lines matching most of ``terms`` (literal, distinct),
     ties by source, line number and text, with source and line for citing.
     A global top-k: each partition keeps its best ``k`` before one merge."""
-    score = literal_hits(unicode_lower(F.col("content_text")), [t.lower() for t in terms]).cast("int")
+    distinct = sorted({t.lower() for t in terms if t})
+    score = F.size(term_ids(unicode_lower(F.col("content_text")), [(i, t, False) for i, t in enumerate(distinct)]))
     scored = catalog.select("source_name", "source_url", "line_number", "content_text", score.alias("score")) \
         .where(F.col("score") > 0)
     order = [F.col("score").desc(), F.col("source_name").asc(), F.col("line_number").asc(), F.col("content_text").asc()]

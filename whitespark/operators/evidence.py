@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from whitespark.config import DEFAULT, AnalysisConfig
-from whitespark.functions.text import literal_hits, term_arrays, unicode_lower
+from whitespark.functions.matcher import count_of, term_ids
+from whitespark.functions.text import unicode_lower
 from whitespark.operators.marts import focal_scope
 from whitespark.sources.rules import RuleSet
 
@@ -37,8 +38,16 @@ def browse_theme(evidence: DataFrame, theme: str | None = None, config: Analysis
 
 def quote_score(lowered: Column, category: Column, rules: RuleSet) -> Column:
     """Distinct quote terms of the row's own theme found literally in the text."""
-    terms = F.try_element_at(term_arrays(rules.quote_terms()), category)
-    return F.coalesce(literal_hits(lowered, terms), F.lit(0)).cast("int")
+    by_theme = rules.quote_ids()
+    if not by_theme:
+        return F.lit(0)
+    found = term_ids(lowered, rules.matching_spec(("quote",)))
+    wanted = F.try_element_at(
+        F.create_map(*[x for label in sorted(by_theme)
+                       for x in (F.lit(label), F.array(*[F.lit(i) for i in by_theme[label]]))]),
+        category,
+    )
+    return F.coalesce(count_of(found, wanted), F.lit(0)).cast("int")
 
 
 def _quotable(fct: DataFrame, rules: RuleSet) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from whitespark.functions.text import term_regex, unicode_lower
+from whitespark.functions.matcher import term_ids
+from whitespark.functions.text import unicode_lower
 from whitespark.sources.rules import RuleSet
 
 MATCHED_RULES = ("complaint", "desire", "theme")
@@ -16,14 +17,11 @@ def rule_term_hits(fct: DataFrame, rule_terms: DataFrame, rules: RuleSet) -> Dat
     the focal ones among them (theme terms count whether or not their theme
     won the priority order).
 
-    Each review yields the ids of the terms it matches (one compiled regex per
-    term, evaluated in the JVM); the ids are exploded and counted with
+    Each review yields the ids of the terms it matches (one pass over the
+    text for all terms); the ids are exploded and counted with
     map-side aggregation, and the term table is joined afterwards so terms
     matching nothing report 0."""
-    lowered = unicode_lower(F.col("review_text"))
-    terms = [t for t in rules.terms if t.rule in MATCHED_RULES]
-    ids = F.array(*[F.when(lowered.rlike(term_regex(t.term)), F.lit(t.term_id)) for t in terms]) if terms \
-        else F.array().cast("array<bigint>")
+    ids = term_ids(unicode_lower(F.col("review_text")), rules.matching_spec(MATCHED_RULES))
     hits = fct.select(F.explode(ids).alias("term_id"), F.coalesce(F.col("is_focal"), F.lit(False)).alias("_focal")) \
         .where(F.col("term_id").isNotNull()) \
         .groupBy("term_id").agg(F.count(F.lit(1)).alias("reviews"), F.count_if("_focal").alias("focal_reviews"))

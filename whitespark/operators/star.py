@@ -7,19 +7,17 @@ from pyspark.sql import functions as F
 
 from whitespark.config import DEFAULT, AnalysisConfig
 from whitespark.functions.labels import focal_flag, product_division, sentiment_bucket
-from whitespark.functions.text import any_term_regex, matches_any, unicode_lower
+from whitespark.functions.matcher import any_of, term_ids
+from whitespark.functions.text import unicode_lower
 from whitespark.sources.rules import RuleSet
 
 
-def desire_category(lowered: Column, rules: RuleSet) -> Column:
+def desire_category(ids: Column, rules: RuleSet) -> Column:
     """The label of the first theme, in priority order, with a matching term;
     NULL when none matches.  Independent of the desire flag."""
     chain = None
-    for label, terms in rules.themes():
-        pattern = any_term_regex(terms)
-        if pattern is None:
-            continue
-        hit = lowered.rlike(pattern)
+    for label, _ in rules.themes():
+        hit = any_of(ids, rules.ids_of("theme", label))
         chain = F.when(hit, F.lit(label)) if chain is None else chain.when(hit, F.lit(label))
     return F.lit(None).cast("string") if chain is None else chain
 
@@ -27,22 +25,23 @@ def desire_category(lowered: Column, rules: RuleSet) -> Column:
 def label_reviews(reviews: DataFrame, rules: RuleSet) -> DataFrame:
     """Add sentiment, complaint, desire, theme and desire text to reviews.
 
-    The text is lower-cased once; every rule is one compiled regex evaluated
-    in the JVM."""
-    lowered = unicode_lower(F.col("review_text"))
+    The text is lower-cased once and scanned once for every complaint, desire
+    and theme term together; the flags and the theme are then set-membership
+    tests on the ids of the terms found."""
     rating = F.col("rating")
-    with_lc = reviews.withColumn("_lc", lowered)
-    lc = F.col("_lc")
-    desire = F.coalesce(matches_any(lc, rules.desire_terms), F.lit(False))
-    complaint = F.coalesce(rating <= 2, F.lit(False)) | F.coalesce(matches_any(lc, rules.complaint_terms), F.lit(False))
-    return with_lc.withColumns({
+    with_ids = reviews.withColumn(
+        "_ids", term_ids(unicode_lower(F.col("review_text")), rules.matching_spec()))
+    ids = F.col("_ids")
+    desire = any_of(ids, rules.ids_of("desire"))
+    complaint = F.coalesce(rating <= 2, F.lit(False)) | any_of(ids, rules.ids_of("complaint"))
+    return with_ids.withColumns({
         "sentiment_bucket": sentiment_bucket(rating),
         "complaint_flag": complaint,
         "desire_flag": desire,
-        "desire_category": desire_category(lc, rules),
+        "desire_category": desire_category(ids, rules),
     }).withColumn(
         "desire_text", F.when(F.col("desire_flag"), F.col("review_text"))
-    ).drop("_lc")
+    ).drop("_ids")
 
 
 FACT_COLUMNS = (

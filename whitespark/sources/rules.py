@@ -73,6 +73,21 @@ class RuleSet:
     def theme_labels(self) -> list[str]:
         return [label for label, _ in self.themes()]
 
+    def matching_spec(self, rules: tuple[str, ...] = ("complaint", "desire", "theme")) -> list[tuple[int, str, bool]]:
+        """(id, term, wildcard) of every term of ``rules``; quote terms are literal."""
+        return [(t.term_id, t.term, t.rule != "quote") for t in self.terms if t.rule in rules]
+
+    def ids_of(self, rule: str, label: str | None = None) -> list[int]:
+        return [t.term_id for t in self.terms if t.rule == rule and (label is None or t.label == label)]
+
+    def quote_ids(self) -> dict[str, list[int]]:
+        """Per theme, one id for each distinct quote term text."""
+        out: dict[str, dict[str, int]] = {}
+        for t in self.terms:
+            if t.rule == "quote" and t.label is not None:
+                out.setdefault(t.label, {}).setdefault(t.term, t.term_id)
+        return {label: sorted(ids.values()) for label, ids in out.items()}
+
     def quote_terms(self) -> dict[str, list[str]]:
         out: dict[str, list[str]] = {}
         for t in self.terms:
