@@ -22,7 +22,8 @@ def test_suite_has_56_checks_and_reports_planted_faults(spark, sf0001):
     planted = dict(tables)
     planted["dim_brands"] = tables["dim_brands"].unionByName(tables["dim_brands"].limit(1))
     ws = tables["whitespace_summary"]
-    planted["whitespace_summary"] = ws.unionByName(spark.createDataFrame([tuple([None] * len(ws.columns))], ws.schema))
+    blank = spark.createDataFrame([tuple([None] * len(ws.columns))], ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in ws.schema))
+    planted["whitespace_summary"] = ws.unionByName(blank)
     planted["dim_products"] = tables["dim_products"].withColumn("price_tier", F.lit("luxury"))
     planted["fct_reviews"] = tables["fct_reviews"].withColumn("product_id", F.concat(F.col("product_id"), F.lit("-x")))
     report = {(r.table_name, r.column_name, r.test): r for r in quality.quality_report(planted, suite).collect()}
