@@ -15,11 +15,11 @@ from whitespark.operators.evidence import theme_labels
 from whitespark.plans.model import ReviewModel
 from whitespark.session import fresh_work_dir
 from whitespark.sources import pages, snapshots
-from whitespark.sources.tables import SNAPSHOT_FILE_SCHEMA, read_table
+from whitespark.sources.tables import read_table, snapshot_files
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "snapshot_files", SNAPSHOT_FILE_SCHEMA.fieldNames())
+    return snapshot_files(spark, data_dir)
 
 
 def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 REVIEW_COLUMNS = (
@@ -54,3 +55,9 @@ def read_table(spark: SparkSession, root: str, name: str, columns: list[str] | t
 def review_feed(spark: SparkSession, root: str) -> DataFrame:
     """The raw review rows, one per line of the export."""
     return read_table(spark, root, "review_feed", REVIEW_COLUMNS)
+
+
+def snapshot_files(spark: SparkSession, root: str) -> DataFrame:
+    """Stored snapshot files (file_name, url, content, arrived_at), typed as declared."""
+    df = read_table(spark, root, "snapshot_files", SNAPSHOT_FILE_SCHEMA.fieldNames())
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SNAPSHOT_FILE_SCHEMA.fields])
