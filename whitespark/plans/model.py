@@ -5,8 +5,10 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from whitespark.config import DEFAULT, AnalysisConfig
+from whitespark.functions.labels import focal_flag
 from whitespark.operators import evidence, insights, marts, staging, star
 from whitespark.sources.reviews import conform_raw
 from whitespark.sources.rules import RuleSet
@@ -62,6 +64,20 @@ class ReviewModel:
     def fct_reviews(self) -> DataFrame:
         return star.fct_reviews(self.stg_reviews, self.stg_products, self.rules, self.config)
 
+    @cached_property
+    def focal_fct_reviews(self) -> DataFrame:
+        """The fact restricted to focal reviews, for jobs that read nothing else.
+
+        The focal product ids are taken first and the raw rows are reduced to
+        them (a semi-join) before deduplication and labelling, so only the
+        focal brand's text is shuffled and scanned for terms.  Dedup groups
+        never span products, so the rows equal the focal rows of the full
+        fact."""
+        focal = self.stg_products.where(F.coalesce(focal_flag(F.col("brand_name"), self.config.focal_spellings),
+                                                   F.lit(False)))
+        raw = self.raw.join(focal.select("product_id"), "product_id", "left_semi")
+        return star.fct_reviews(staging.stg_reviews(raw, self.config), focal, self.rules, self.config)
+
     @cached_property
     def dim_products(self) -> DataFrame:
         return star.dim_products(self.stg_products, self.config)
@@ -73,15 +89,15 @@ class ReviewModel:
     # Marts ------------------------------------------------------------------
     @cached_property
     def whitespace_summary(self) -> DataFrame:
-        return marts.whitespace_summary(self.fct_reviews, self.config)
+        return marts.whitespace_summary(self.focal_fct_reviews, self.config)
 
     @cached_property
     def product_performance(self) -> DataFrame:
-        return marts.product_performance(self.fct_reviews, self.dim_products, self.config)
+        return marts.product_performance(self.focal_fct_reviews, self.dim_products, self.config)
 
     @cached_property
     def sentiment_over_time(self) -> DataFrame:
-        return marts.sentiment_over_time(self.fct_reviews)
+        return marts.sentiment_over_time(self.focal_fct_reviews)
 
     @cached_property
     def competitor_benchmarks(self) -> DataFrame:
@@ -90,11 +106,11 @@ class ReviewModel:
     # Dashboard --------------------------------------------------------------
     @cached_property
     def brand_kpis(self) -> DataFrame:
-        return insights.brand_kpis(self.fct_reviews)
+        return insights.brand_kpis(self.focal_fct_reviews)
 
     @cached_property
     def rating_distribution(self) -> DataFrame:
-        return insights.rating_distribution(self.fct_reviews)
+        return insights.rating_distribution(self.focal_fct_reviews)
 
     @cached_property
     def sentiment_breakdown(self) -> DataFrame:
@@ -106,7 +122,7 @@ class ReviewModel:
 
     @cached_property
     def theme_review_share(self) -> DataFrame:
-        return insights.theme_review_share(self.fct_reviews)
+        return insights.theme_review_share(self.focal_fct_reviews)
 
     @cached_property
     def top_peers(self) -> DataFrame:
@@ -134,7 +150,7 @@ class ReviewModel:
 
     @cached_property
     def desire_evidence(self) -> DataFrame:
-        return evidence.desire_evidence(self.fct_reviews, self.dim_products, self.config)
+        return evidence.desire_evidence(self.focal_fct_reviews, self.dim_products, self.config)
 
     @cached_property
     def browse_theme(self) -> DataFrame:
@@ -142,7 +158,7 @@ class ReviewModel:
 
     @cached_property
     def best_quote(self) -> DataFrame:
-        return evidence.best_quote(self.fct_reviews, self.rules, evidence.theme_labels(self.rule_terms), self.config)
+        return evidence.best_quote(self.focal_fct_reviews, self.rules, evidence.theme_labels(self.rule_terms), self.config)
 
     @cached_property
     def theme_quotes(self) -> DataFrame:

@@ -145,7 +145,7 @@ def browse_theme(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyword_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Focal desire reviews scored by their theme's quote keywords."""
     m = ReviewModel(spark, data_dir)
-    return evidence.keyword_scores(m.fct_reviews, m.rules)
+    return evidence.keyword_scores(m.focal_fct_reviews, m.rules)
 
 
 def best_quote(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,7 +193,7 @@ def brand_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def theme_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly count, rating and share of each focal theme."""
-    return marts.theme_monthly_trend(ReviewModel(spark, data_dir).fct_reviews)
+    return marts.theme_monthly_trend(ReviewModel(spark, data_dir).focal_fct_reviews)
 
 
 def product_theme_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -243,7 +243,7 @@ def desire_text_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Focal desire texts grouped into data-driven clusters, described by their words."""
     from whitespark.operators.clusters import cluster_desire_texts, describe_clusters, desire_texts
 
-    texts = desire_texts(ReviewModel(spark, data_dir).fct_reviews)
+    texts = desire_texts(ReviewModel(spark, data_dir).focal_fct_reviews)
     return describe_clusters(cluster_desire_texts(texts, k=8))
 
 

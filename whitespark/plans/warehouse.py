@@ -38,6 +38,9 @@ def _store(model: ReviewModel, name: str, root: str) -> DataFrame:
     getattr(model, name).write.mode("overwrite").parquet(path)
     stored = model.spark.read.parquet(path)
     stored.createOrReplaceTempView(name)
+    if name == "fct_reviews":
+        # Focal jobs read the stored fact too, instead of relabelling.
+        model.use("focal_fct_reviews", stored)
     return model.use(name, stored)
 
 
