@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from whitespark.session import fresh_work_dir
 
@@ -34,3 +39,27 @@ def text_crc32(text: Column) -> Column:
 
 def read_documents(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet").select(*(columns or ("doc_id", "text")))
+
+
+def annotated(docs: DataFrame, name: str, kind: str, annotate: Callable[[pa.Array], pa.Array], rows: int = 1024) -> DataFrame:
+    """Add the column ``name`` of type ``kind``, computed from batches of the column ``text``.
+
+    All other columns pass through; one that is called like the new column gives way.
+    """
+    docs = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c.lower() != name.lower()])
+    schema = T.StructType([*docs.schema.fields, T.StructField(name, T._parse_datatype_string(kind))])
+    text = [c.lower() for c in docs.columns].index("text")
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), rows):
+                some = batch.slice(at, rows)
+                yield pa.RecordBatch.from_arrays([*some.columns, annotate(some.column(text))], schema.names)
+
+    return docs.mapInArrow(add, schema)
+
+
+def lists(values: list, row: np.ndarray, rows: int, kind: pa.DataType) -> pa.Array:
+    """One list for each of ``rows`` rows, from values sorted by their row."""
+    ends = np.cumsum(np.bincount(row, minlength=rows)) if len(row) else np.zeros(rows, np.int64)
+    return pa.ListArray.from_arrays(pa.array([0, *ends.tolist()], pa.int32()), pa.array(values, kind))

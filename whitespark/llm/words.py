@@ -29,13 +29,14 @@ _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 
 
 class Words(NamedTuple):
-    """Words in text order: hash, byte range in ``data``, and the row of their text."""
+    """Words in text order: hash, byte range in ``data``, row of their text; ``data`` starts at byte ``begin`` of the column."""
 
     hash: np.ndarray
     start: np.ndarray
     end: np.ndarray
     row: np.ndarray
     data: np.ndarray
+    begin: int
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -104,16 +105,16 @@ def word_windows(column: pa.Array, word: np.ndarray = LETTER_OR_DIGIT, tail: np.
         total = np.zeros(len(piece) + 1, np.uint64)
         np.cumsum((piece.astype(np.uint64) + np.uint64(1)) * up[: len(piece)], out=total[1:])
         hashed = mix((total[end] - total[start]) * down[start])
-        yield Words(hashed, start, end, np.searchsorted(ends, start + begin, "right") - 1, piece)
+        yield Words(hashed, start, end, np.searchsorted(ends, start + begin, "right") - 1, piece, begin)
         begin = stop
 
 
-def text_words(column: pa.Array, word: np.ndarray = LETTER_OR_DIGIT) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and rows of all words of a string column."""
-    found = [(w.hash, w.row) for w in word_windows(column, word)]
+def text_words(column: pa.Array, word: np.ndarray = LETTER_OR_DIGIT) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes, rows, first bytes and ends of all words of a string column; bytes count from the start of the column."""
+    found = [(w.hash, w.row, w.start + w.begin, w.end + w.begin) for w in word_windows(column, word)]
     if not found:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
+        return np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 3
+    return tuple(np.concatenate(part) for part in zip(*found))
 
 
 def shingles(words: np.ndarray, row: np.ndarray, kept: tuple[int, ...] | int) -> tuple[np.ndarray, np.ndarray]:
