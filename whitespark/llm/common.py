@@ -59,6 +59,20 @@ def annotated(docs: DataFrame, name: str, kind: str, annotate: Callable[[pa.Arra
     return docs.mapInArrow(add, schema)
 
 
+def in_tiles(rows: DataFrame, keys: list[str], member: Column, size: int) -> DataFrame:
+    """Rows dealt out so that any two of a group meet, with about ``size`` rows of either side together.
+
+    Adds ``low``, ``high`` and ``side``.  A small group has one tile, ``low`` = ``high``.  A
+    larger one is cut into tiles by a hash of ``member``; rows of ``side`` 0 and 1 of each
+    pair of tiles are to be compared with each other.
+    """
+    large = rows.groupBy(*keys).agg(F.ceil(F.count("*") / size).alias("tiles")).where("tiles > 1")
+    dealt = rows.join(large, keys, "left").withColumn("tiles", F.coalesce("tiles", F.lit(1)))
+    dealt = dealt.withColumn("tile", F.pmod(F.xxhash64(member), F.col("tiles"))).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+    low = F.least("tile", "other")
+    return dealt.select(*rows.columns, low.alias("low"), F.greatest("tile", "other").alias("high"), (F.col("tile") > low).cast("int").alias("side"))
+
+
 def lists(values: list, row: np.ndarray, rows: int, kind: pa.DataType) -> pa.Array:
     """One list for each of ``rows`` rows, from values sorted by their row."""
     ends = np.cumsum(np.bincount(row, minlength=rows)) if len(row) else np.zeros(rows, np.int64)

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from whitespark.llm.common import annotated, read_documents, stored, with_columns_last
+from whitespark.llm.common import annotated, in_tiles, read_documents, stored, with_columns_last
 from whitespark.llm.components import component_roots, local_roots
 
 SHINGLE = 4
@@ -27,6 +27,7 @@ SEED = 42
 # Fingerprints compared in one go; larger groups are cut into tiles of this size.
 TILE = 4096
 FANOUT = 16
+TILE_COLUMNS = ["segment", "value", "low", "high", "side", "code"]
 # Pairs of nodes opened at a time.
 OPEN_PAIRS = 1 << 20
 
@@ -128,7 +129,7 @@ def _tile_links(distance: int):
 
         rest: list[np.ndarray] = []
         for batch in batches:
-            rows = np.stack([c.to_numpy(zero_copy_only=False).astype(np.int64) for c in batch.columns])
+            rows = np.stack([batch[c].to_numpy(zero_copy_only=False).astype(np.int64) for c in TILE_COLUMNS])
             if rest:
                 rows = np.concatenate([rest[0], rows], axis=1)
             new = np.flatnonzero((np.diff(rows[:4]) != 0).any(0)) + 1
@@ -152,13 +153,7 @@ def fingerprint_links(codes: DataFrame, distance: int = DISTANCE) -> DataFrame:
     segments = [F.struct(F.lit(i).alias("segment"), F.shiftrightunsigned("code", low).bitwiseAND((1 << high - low) - 1).alias("value"))
                 for i, (low, high) in enumerate(zip(bounds, bounds[1:]))]
     keyed = codes.select("code", F.explode(F.array(*segments)).alias("key")).select("key.segment", "key.value", "code")
-    # A group beyond one tile is dealt into tiles, and each pair of tiles meets once.
-    sizes = keyed.groupBy("segment", "value").agg(F.ceil(F.count("*") / TILE).alias("tiles")).where("tiles > 1")
-    keyed = keyed.join(sizes, ["segment", "value"], "left").select("segment", "value", "code", F.coalesce("tiles", F.lit(1)).alias("tiles"))
-    tile = F.pmod(F.xxhash64("code"), F.col("tiles"))
-    paired = keyed.withColumn("tile", tile).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-    low, high = F.least("tile", "other"), F.greatest("tile", "other")
-    paired = paired.select("segment", "value", low.alias("low"), high.alias("high"), (F.col("tile") > low).cast("int").alias("side"), "code")
+    paired = in_tiles(keyed, ["segment", "value"], F.col("code"), TILE)
     keys = ["segment", "value", "low", "high"]
     return paired.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(_tile_links(distance), "a long, b long")
 
