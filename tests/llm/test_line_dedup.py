@@ -44,7 +44,7 @@ def made_up_docs():
 
 def test_repeated_lines_equal_brute_force(spark, monkeypatch):
     docs = made_up_docs()
-    table = spark.createDataFrame([(i, t, "x", 1) for i, t in docs], "doc_id long, text string, line string, set_id int")
+    table = spark.createDataFrame([(i, t, "x", 1) for i, t in docs], "doc_id long, text string, line string, line_id int")
     expected = brute_force(docs)
     assert len(expected) > 60
     for tile in (512, 5):
@@ -57,7 +57,7 @@ def test_repeated_lines_equal_brute_force(spark, monkeypatch):
 
 def test_texts_lose_their_repeated_lines(spark):
     docs = made_up_docs()
-    table = spark.createDataFrame([(i, t, "x", 1) for i, t in docs], "doc_id long, text string, line string, set_id int")
+    table = spark.createDataFrame([(i, t, "x", 1) for i, t in docs], "doc_id long, text string, line string, line_id int")
     repeated = brute_force(docs)
     expected = {}
     for i, text in docs:

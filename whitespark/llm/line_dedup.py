@@ -32,22 +32,41 @@ ROWS = 1024
 PAIRS = 1 << 16
 
 
-def _lines(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Row and number of each line of a column, then the shingles of all lines and the line of each."""
-    split = pc.split_pattern(column.fill_null(""), "\n")
-    counts = pc.list_value_length(split).to_numpy(zero_copy_only=False)
-    number = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-    words, line, _, _ = text_words(split.flatten())
-    size = np.bincount(line, minlength=len(number))
-    found, valid = shingles(words, line, SHINGLE)
-    found, lines = [found[valid]], [line[: len(valid)][valid]]
-    first = np.cumsum(size) - size
-    for short in range(1, SHINGLE):  # a shorter line is one shingle
-        own = np.flatnonzero(size == short)
-        if len(own):
-            found.append(shingles(words, line, short)[0][first[own]])
-            lines.append(own)
-    return np.repeat(np.arange(len(column)), counts), number, np.concatenate(found), np.concatenate(lines)
+class Lines:
+    """Lines of a string column: the row and number of each, and its words."""
+
+    def __init__(self, column: pa.Array) -> None:
+        split = pc.split_pattern(column.fill_null(""), "\n")
+        counts = pc.list_value_length(split).to_numpy(zero_copy_only=False)
+        self.row = np.repeat(np.arange(len(column)), counts)
+        self.number = np.arange(len(self.row)) - np.repeat(np.cumsum(counts) - counts, counts)
+        self.words, self.line, _, _ = text_words(split.flatten())
+        self.size = np.bincount(self.line, minlength=len(self.row))
+
+    def identities(self) -> np.ndarray:
+        """A hash of the words of each line and their order."""
+        ends = np.cumsum(self.size)
+        place = np.arange(len(self.words)) - np.repeat(ends - self.size, self.size)
+        sums = np.append(np.uint64(0), np.cumsum(mix(self.words + place.astype(np.uint64))))
+        return mix(sums[ends] - sums[ends - self.size]).view(np.int64)
+
+    def only(self, chosen: np.ndarray) -> None:
+        """Keep the words of the ``chosen`` lines."""
+        kept = chosen[self.line]
+        self.words, self.line = self.words[kept], self.line[kept]
+        self.size = np.where(chosen, self.size, 0)
+
+    def shingles(self) -> tuple[np.ndarray, np.ndarray]:
+        """Shingles of all lines and the line of each."""
+        found, valid = shingles(self.words, self.line, SHINGLE)
+        found, lines = [found[valid]], [self.line[: len(valid)][valid]]
+        first = np.cumsum(self.size) - self.size
+        for short in range(1, SHINGLE):  # a shorter line is one shingle
+            own = np.flatnonzero(self.size == short)
+            if len(own):
+                found.append(shingles(self.words, self.line, short)[0][first[own]])
+                lines.append(own)
+        return np.concatenate(found), np.concatenate(lines)
 
 
 def _counter(hashes: np.ndarray) -> np.ndarray:
@@ -62,7 +81,7 @@ def _shingle_counts(docs: DataFrame) -> np.ndarray:
         total = np.zeros(COUNTERS, np.int64)
         for batch in batches:
             for at in range(0, len(batch), ROWS):
-                total += np.bincount(_counter(_lines(batch.column(0).slice(at, ROWS))[2]), minlength=COUNTERS)
+                total += np.bincount(_counter(Lines(batch.column(0).slice(at, ROWS)).shingles()[0]), minlength=COUNTERS)
         yield pa.RecordBatch.from_pydict({"piece": list(range(pieces)), "counts": [c.tobytes() for c in np.split(total, pieces)]})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,20 +97,20 @@ def _shingle_counts(docs: DataFrame) -> np.ndarray:
     return np.concatenate([np.frombuffer(r["counts"], np.int64) for r in sorted(rows)] or [np.zeros(COUNTERS, np.int64)])
 
 
-def _ordered(found: np.ndarray, line: np.ndarray, counts: np.ndarray, n_lines: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct shingles of each line, rare ones first; the line of each; and the number of each line."""
-    order = np.lexsort((found, counts[_counter(found)], line))
-    found, line = found[order], line[order]
+def _ordered(lines: Lines, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct shingles of each line, line by line, rare ones first; and the number of each line."""
+    found, line = lines.shingles()
+    rare = rarity[_counter(found)]
+    # One number in the order of line, rarity and hash sorts much faster than three.
+    key = line.astype(np.uint64) << np.uint64(40) | rare << np.uint64(34) | found >> np.uint64(30)
+    order = np.argsort(key)
+    found, line, key = found[order], line[order], key[order]
+    if len(lines.row) >= 1 << 24 or ((key[1:] == key[:-1]) & (found[1:] != found[:-1])).any():
+        order = np.lexsort((found, rare[order], line))
+        found, line = found[order], line[order]
     new = np.ones(len(found), bool)
     new[1:] = (found[1:] != found[:-1]) | (line[1:] != line[:-1])
-    found, line = found[new], line[new]
-    return found, line, np.bincount(line, minlength=n_lines)
-
-
-def _set_hash(found: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A number for each set of shingles."""
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(found + np.uint64(1)))])
-    return mix(sums[ends] - sums[np.append(0, ends[:-1])])
+    return found[new], np.bincount(line[new], minlength=len(lines.row))
 
 
 def _pack(values: np.ndarray, ends: np.ndarray, kept: np.ndarray) -> pa.Array:
@@ -108,7 +127,7 @@ def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | No
 
 
 def _matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each line set, the earliest earlier one that matches it, within groups that share a shingle."""
+    """For each distinct line, the earliest earlier one that matches it, within groups that share a shingle."""
     waiting: list[pa.RecordBatch] = []
     for batch in _with_end(batches):
         waiting += [batch] if batch is not None else []
@@ -131,7 +150,7 @@ def _compare(table: pa.Table, starts: np.ndarray) -> Iterator[pa.RecordBatch]:
     group = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, n)))
     ends = np.append(starts[1:], n)[group]
     side, crossing = table["side"].to_numpy(), table["low"].to_numpy() != table["high"].to_numpy()
-    doc, line, set_id = (table[c].to_numpy() for c in ("doc", "line", "set_id"))
+    doc, line, line_id = (table[c].to_numpy() for c in ("doc", "line", "line_id"))
     lists = table["shingles"].combine_chunks()
     offsets = lists.offsets.to_numpy().astype(np.int64)
     offsets, values = offsets - offsets[0], lists.flatten().to_numpy()
@@ -147,7 +166,7 @@ def _compare(table: pa.Table, starts: np.ndarray) -> Iterator[pa.RecordBatch]:
         a = np.searchsorted(until, pair, "right")
         b = a + 1 + pair - (until[a] - later[a])
         small, large = np.minimum(size[a], size[b]), np.maximum(size[a], size[b])
-        near = (small >= SIMILARITY * large) & (~crossing[a] | (side[a] != side[b])) & (set_id[a] != set_id[b])
+        near = (small >= SIMILARITY * large) & (~crossing[a] | (side[a] != side[b])) & (line_id[a] != line_id[b])
         a, b = a[near], b[near]
         own = np.repeat(np.arange(len(a)), size[a])
         each = shingle[np.repeat(offsets[a] - np.cumsum(size[a]) + size[a], size[a]) + np.arange(int(size[a].sum()))]
@@ -158,12 +177,12 @@ def _compare(table: pa.Table, starts: np.ndarray) -> Iterator[pa.RecordBatch]:
         earlier = (doc[a] < doc[b]) | ((doc[a] == doc[b]) & (line[a] < line[b]))
         same = (doc[a] == doc[b]) & (line[a] == line[b])
         first, second = np.where(earlier, a, b)[~same], np.where(earlier, b, a)[~same]
-        order = np.lexsort((line[first], doc[first], set_id[second]))
+        order = np.lexsort((line[first], doc[first], line_id[second]))
         first, second = first[order], second[order]
         new = np.ones(len(second), bool)
-        new[1:] = set_id[second[1:]] != set_id[second[:-1]]
+        new[1:] = line_id[second[1:]] != line_id[second[:-1]]
         first, second = first[new], second[new]
-        yield pa.RecordBatch.from_arrays([pa.array(set_id[second]), pa.array(doc[first]), pa.array(line[first])], ["set_id", "doc", "line"])
+        yield pa.RecordBatch.from_arrays([pa.array(line_id[second]), pa.array(doc[first]), pa.array(line[first])], ["line_id", "doc", "line"])
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -178,75 +197,80 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("doc"), F.col("text").cast("string").alias("text"))
-    counts = spark.sparkContext.broadcast(_shingle_counts(docs))
+    rarity = spark.sparkContext.broadcast(np.floor(np.log2(_shingle_counts(docs) + 1)).astype(np.uint64))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Lines with the hash of their shingle set and the shingles by which matches are found."""
+        """Lines with a hash of their words and the shingles by which matches are found."""
         for batch in batches:
             for at in range(0, len(batch), ROWS):
                 some = batch.slice(at, ROWS)
-                row, number, found, line = _lines(some.column(1))
-                found, line, size = _ordered(found, line, counts.value, len(number))
+                lines = Lines(some.column(1))
+                found, size = _ordered(lines, rarity.value)
                 used = np.flatnonzero(size)
                 size = size[used]
                 ends = np.cumsum(size)
-                kept = size - np.ceil(SIMILARITY * size - 1e-9).astype(np.int64) + 1
+                line_id = lines.identities()[used]
+                # Copies need no shingles of their own.
+                first = np.zeros(len(used), bool)
+                first[np.unique(line_id, return_index=True)[1]] = True
+                kept = np.where(first, size - np.ceil(SIMILARITY * size - 1e-9).astype(np.int64) + 1, 0)
                 yield pa.RecordBatch.from_arrays(
-                    [some.column(0).take(pa.array(row[used])), pa.array(number[used]), pa.array(_set_hash(found, ends).view(np.int64)), _pack(found, ends, kept)],
-                    ["doc", "line", "set_id", "tokens"])
+                    [some.column(0).take(pa.array(lines.row[used])), pa.array(lines.number[used]), pa.array(line_id), _pack(found, ends, kept)],
+                    ["doc", "line", "line_id", "tokens"])
 
-    lines = stored(docs.mapInArrow(describe, "doc long, line long, set_id long, tokens array<long>"), "lines")
-    sets = lines.groupBy("set_id").agg(F.min(F.struct("doc", "line")).alias("first"), F.count("*").alias("n"))
+    lines = stored(docs.mapInArrow(describe, "doc long, line long, line_id long, tokens array<long>"), "lines")
+    sets = lines.groupBy("line_id").agg(F.min(F.struct("doc", "line")).alias("first"), F.count("*").alias("n"))
 
     def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows whose token has another row; equal tokens follow one another."""
+        """Distinct rows whose token has another line; rows are sorted."""
         rest = None
         for batch in _with_end(batches):
             rows = [b for b in (rest, batch) if b is not None]
-            token, set_id = (np.concatenate([r.column(i).to_numpy() for r in rows] or [np.zeros(0, np.int64)]) for i in (0, 1))
+            token, line_id = (np.concatenate([r.column(i).to_numpy() for r in rows] or [np.zeros(0, np.int64)]) for i in (0, 1))
             if not len(token):
                 return
+            new = np.append(True, (token[1:] != token[:-1]) | (line_id[1:] != line_id[:-1]))
+            token, line_id = token[new], line_id[new]
             equal = token[1:] == token[:-1]
             paired = np.append(equal, False) | np.append(False, equal)
             last = len(token) if batch is None else len(token) - 1
             if rest is not None and rest_paired:
                 paired[0] = True
             kept = np.flatnonzero(paired[:last])
-            yield pa.RecordBatch.from_arrays([pa.array(token[kept]), pa.array(set_id[kept])], ["token", "set_id"])
+            yield pa.RecordBatch.from_arrays([pa.array(token[kept]), pa.array(line_id[kept])], ["token", "line_id"])
             if batch is None:
                 return
-            rest, rest_paired = pa.RecordBatch.from_arrays([pa.array(token[last:]), pa.array(set_id[last:])], ["token", "set_id"]), bool(paired[last])
+            rest, rest_paired = pa.RecordBatch.from_arrays([pa.array(token[last:]), pa.array(line_id[last:])], ["token", "line_id"]), bool(paired[last])
 
-    postings = lines.select("set_id", F.explode("tokens").alias("token")).select("token", "set_id").distinct()
-    postings = stored(postings.repartition("token").sortWithinPartitions("token").mapInArrow(shared, "token long, set_id long"), "line-tokens")
+    postings = lines.select("line_id", F.explode("tokens").alias("token")).select("token", "line_id")
+    postings = stored(postings.repartition("token").sortWithinPartitions("token", "line_id").mapInArrow(shared, "token long, line_id long"), "line-tokens")
     # Near copies share many tokens; of tokens with the same lines, one is enough.
-    groups = postings.groupBy("token").agg(F.count("*").alias("n"), F.sum(F.xxhash64("set_id").cast("decimal(38,0)")).alias("members"))
-    postings = postings.join(groups.groupBy("n", "members").agg(F.min("token").alias("token")).select("token"), "token")
+    groups = postings.groupBy("token").agg(F.count("*").alias("n"), F.sum(F.xxhash64("line_id").cast("decimal(38,0)")).alias("members"))
+    postings = stored(postings.join(groups.groupBy("n", "members").agg(F.min("token").alias("token")).select("token"), "token"), "line-tokens")
 
-    wanted = spark.sparkContext.broadcast(_bits(postings.select("set_id").distinct()))
+    wanted = spark.sparkContext.broadcast(_bits(postings.select("line_id").distinct()))
 
     def read_again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """All shingles of the lines that may match others."""
         for batch in batches:
             for at in range(0, len(batch), ROWS):
-                _, number, found, line = _lines(batch.column(0).slice(at, ROWS))
-                found, line, size = _ordered(found, line, counts.value, len(number))
-                size = size[size > 0]
-                ends = np.cumsum(size)
-                set_id = _set_hash(found, ends)
-                _, first = np.unique(set_id, return_index=True)
-                hit = np.zeros(len(size), bool)
-                hit[first] = _has_bit(wanted.value, set_id[first])
-                yield pa.RecordBatch.from_arrays([pa.array(set_id[hit].view(np.int64)), _pack(found, ends, np.where(hit, size, 0)).filter(pa.array(hit))], ["set_id", "shingles"])
-
-    texts = docs.select("text").mapInArrow(read_again, "set_id long, shingles array<long>").groupBy("set_id").agg(F.first("shingles").alias("shingles"))
-    members = postings.join(texts.join(sets, "set_id").select("set_id", "first.doc", "first.line", "shingles"), "set_id")
-    tiled = in_tiles(members, ["token"], F.col("set_id"), TILE).repartition("token", "low", "high").sortWithinPartitions("token", "low", "high")
-    matches = tiled.mapInArrow(_matches, "set_id long, doc long, line long").groupBy("set_id").agg(F.min(F.struct("doc", "line")).alias("match"))
-
-    repeated = sets.join(matches, "set_id", "left").where("n > 1 or match is not null")
+                lines = Lines(batch.column(0).slice(at, ROWS))
+                line_id = lines.identities()
+                chosen = np.zeros(len(line_id), bool)
+                chosen[np.unique(line_id, return_index=True)[1]] = True
+                lines.only(chosen & (lines.size > 0) & _has_bit(wanted.value, line_id.view(np.uint64)))
+                found, size = _ordered(lines, rarity.value)
+                used = np.flatnonzero(size)
+                yield pa.RecordBatch.from_arrays([pa.array(line_id[used]), _pack(found, np.cumsum(size[used]), size[used])], ["line_id", "shingles"])
+
+    texts = docs.select("text").mapInArrow(read_again, "line_id long, shingles array<long>").groupBy("line_id").agg(F.first("shingles").alias("shingles"))
+    tiled = in_tiles(postings, ["token"], F.col("line_id"), TILE).join(texts.join(sets, "line_id").select("line_id", "first.doc", "first.line", "shingles"), "line_id")
+    tiled = tiled.repartition("token", "low", "high").sortWithinPartitions("token", "low", "high")
+    matches = tiled.mapInArrow(_matches, "line_id long, doc long, line long").groupBy("line_id").agg(F.min(F.struct("doc", "line")).alias("match"))
+
+    repeated = sets.join(matches, "line_id", "left").where("n > 1 or match is not null")
     place = F.struct("doc", "line")
-    found = lines.select("set_id", "doc", "line").join(repeated, "set_id").where((place != F.col("first")) | F.col("match").isNotNull())
+    found = lines.select("line_id", "doc", "line").join(repeated, "line_id").where((place != F.col("first")) | F.col("match").isNotNull())
     found = found.select("doc", "line", F.coalesce("match", "first").alias("earlier"))
     named = lambda c: F.when(c != -(1 << 63), c)
     return found.select(named(F.col("doc")).alias("doc_id"), "line", named(F.col("earlier.doc")).alias("first_doc_id"), F.col("earlier.line").alias("first_line"))

@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-WINDOW = 1 << 21
+WINDOW = 1 << 17
 
 # Odd multipliers; odd numbers have an inverse modulo 2**64.
 _BASE = 0x9E3779B97F4A7C15
@@ -105,7 +105,10 @@ def word_windows(column: pa.Array, word: np.ndarray = LETTER_OR_DIGIT, tail: np.
         total = np.zeros(len(piece) + 1, np.uint64)
         np.cumsum((piece.astype(np.uint64) + np.uint64(1)) * up[: len(piece)], out=total[1:])
         hashed = mix((total[end] - total[start]) * down[start])
-        yield Words(hashed, start, end, np.searchsorted(ends, start + begin, "right") - 1, piece, begin)
+        # Words of a row are those before its end but not before the end of the row above.
+        top = np.searchsorted(ends, begin, "right") - 1
+        until = np.searchsorted(start, ends[top : np.searchsorted(ends, stop) + 1] - begin)
+        yield Words(hashed, start, end, top + np.repeat(np.arange(len(until) - 1), np.diff(until)), piece, begin)
         begin = stop
 
 
