@@ -19,7 +19,7 @@ from whitespark.llm.common import annotated, read_documents
 from whitespark.llm.words import word_windows
 
 # Texts of each kind that the classifier is fitted on; all texts are scored.
-FIT_TEXTS = 20_000
+FIT_TEXTS = 5_000
 THRESHOLD = 0.7
 
 
