@@ -70,11 +70,15 @@ def _distinct_words(column: pa.Array) -> pa.Array:
     return pa.array([np.unique(part).tobytes() for part in np.split(words[order], ends[:-1])], pa.binary())
 
 
-def _sample(docs: DataFrame, limit: int) -> list[np.ndarray]:
-    """Distinct words of about ``limit`` texts, chosen by a hash; equal texts count once."""
-    share = limit / max(docs.count(), limit)
-    chosen = docs.where(F.pmod(F.xxhash64("doc_id", F.lit("fit")), F.lit(1 << 20)) < share * (1 << 20)).select("text")
-    rows = annotated(chosen, "words", "binary", _distinct_words).select("words").distinct().limit(limit).collect()
+def _some(rows: DataFrame, limit: int) -> DataFrame:
+    """About ``limit`` rows, chosen by a hash of ``doc_id``."""
+    share = limit / max(rows.count(), limit)
+    return rows.where(F.pmod(F.xxhash64("doc_id", F.lit("fit")), F.lit(1 << 20)) < share * (1 << 20))
+
+
+def _word_sets(docs: DataFrame) -> list[np.ndarray]:
+    """Distinct words of texts; equal texts count once."""
+    rows = annotated(docs.select("text"), "words", "binary", _distinct_words).select("words").distinct().collect()
     return sorted((np.frombuffer(r["words"], np.uint64) for r in rows), key=lambda w: w.tobytes())
 
 
@@ -156,8 +160,9 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, limit: int = FIT_TEXTS) -
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).where(F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
     labels = labels.select("doc_id", "toxic").where(~held_out(F.col("doc_id")))
     prior = labels.agg(F.avg(F.col("toxic").cast("double"))).first()[0] or 0.0
-    toxic = docs.join(labels.where("toxic = 1").select("doc_id").distinct(), "doc_id", "left_semi")
-    return fit(_sample(toxic, limit), _sample(docs, limit), prior)
+    # The chosen ids are few, whatever the size of the corpus, so the texts stay where they are.
+    toxic = docs.join(F.broadcast(_some(labels.where("toxic = 1").select("doc_id").distinct(), limit)), "doc_id", "left_semi")
+    return fit(_word_sets(toxic), _word_sets(_some(docs, limit)), prior)
 
 
 def with_toxicity(docs: DataFrame, classifier: Classifier) -> DataFrame:
