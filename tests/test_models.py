@@ -28,7 +28,22 @@ def test_clusters_separate_planted_vocabularies(spark):
          "foundation shade range too small need darker"] * 10
     texts = spark.createDataFrame([(f"r{i}", None, t) for i, t in enumerate(a + b)],
                                   "review_id string, desire_category string, review_text string")
-    got = {r.review_id: r.cluster for r in cluster_desire_texts(texts, k=2, min_doc_freq=1).collect()}
+    got = {r.review_id: r.cluster for r in cluster_desire_texts(texts, k=2).collect()}
     clusters_a = {got[f"r{i}"] for i in range(len(a))}
     clusters_b = {got[f"r{i}"] for i in range(len(a), len(a) + len(b))}
     assert len(clusters_a) == 1 and len(clusters_b) == 1 and clusters_a != clusters_b
+
+
+def test_a_short_rare_word_decides_a_cluster(spark):
+    # Made-up texts that differ in one two-letter word.
+    rows = [(f"r{i}", None, "wish it had " + ("uv uv uv" if i % 2 else "spf")) for i in range(8)]
+    texts = spark.createDataFrame(rows, "review_id string, desire_category string, review_text string")
+    got = {r.review_id: r.cluster for r in cluster_desire_texts(texts, k=2).collect()}
+    assert len({got[f"r{i}"] for i in (1, 3, 5, 7)}) == 1 and got["r0"] != got["r1"]
+    assert cluster_desire_texts(texts.limit(0)).count() == 0
+
+
+def test_forecast_without_desires(spark):
+    rows = [(datetime.date(2022, m, 1), 10, 0) for m in range(1, 13)]
+    got = review_volume_forecast(spark.createDataFrame(rows, "review_month date, review_count long, desire_count long")).collect()
+    assert all(r.forecast_desires == 0 and r.forecast_reviews == 10 for r in got)

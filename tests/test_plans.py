@@ -35,3 +35,16 @@ def test_focal_jobs_label_only_focal_reviews(spark, sf0001):
     plan = _plan(reviews.whitespace_summary(spark, sf0001))
     # The semi-join to focal products sits below the dedup aggregate and the matcher.
     assert "LeftSemi" in plan
+
+
+def test_focal_jobs_do_not_shuffle_the_feed_by_product(spark, sf001):
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "60k")  # far below the size of the feed
+    try:
+        df = reviews.sentiment_over_time(spark, sf001)
+        df.collect()
+        exchanges = [line for line in _plan(df).splitlines() if " Exchange hashpartitioning(product_id" in line]
+        assert not exchanges and "BroadcastHashJoin" in _plan(df)
+    finally:
+        spark.conf.set(limit, before)

@@ -1,108 +1,10 @@
-"""Term matching over review and catalog text.
-
-Rule terms are lower-case phrases.  A term matches where its characters occur
-consecutively anywhere in the lower-cased text; inside rule terms a ``.``
-stands for any one character except a newline.  Terms are compiled into one
-Java regular expression per rule, so a text is scanned by the JVM inside
-whole-stage code generation instead of by Python.
-"""
+"""Case folding of text columns."""
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterable, Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters that keep their meaning unescaped inside a Java regex.
-_PLAIN = re.compile(r"[0-9A-Za-z \u0080-\U0010FFFF]")
-
-
-def term_regex(term: str) -> str:
-    """Java regex for one rule term: ``.`` is any character but a newline,
-    every other character is literal."""
-    out = []
-    for ch in term:
-        if ch == ".":
-            out.append("[^\\n]")
-        elif _PLAIN.fullmatch(ch):
-            out.append(ch)
-        else:
-            out.append("\\" + ch if ch.isascii() else ch)
-    return "".join(out)
-
-
-def literal_regex(term: str) -> str:
-    """Java regex matching ``term`` literally, every character included."""
-    return "".join(ch if _PLAIN.fullmatch(ch) else ("\\" + ch if ch.isascii() else ch) for ch in term)
-
-
-def _tokens(term: str) -> list[str]:
-    return ["[^\\n]" if ch == "." else literal_regex(ch) for ch in term]
-
-
-def any_term_regex(terms: Iterable[str]) -> str | None:
-    """One regex that finds any of ``terms``, or None when there are none.
-
-    The terms are merged into a prefix tree, so at each text position the
-    engine follows one branch per next character instead of trying every
-    term in turn.  A term that extends another (``lack``, ``lacks``) adds
-    nothing to a test for any match and is dropped."""
-    root: dict = {}
-    for term in sorted({t for t in terms if t}):
-        node = root
-        for tok in _tokens(term):
-            if node.get("") is True:
-                break
-            node = node.setdefault(tok, {})
-        else:
-            node.clear()
-            node[""] = True
-    if not root:
-        return None
-
-    def emit(node: dict) -> str:
-        if node.get("") is True:
-            return ""
-        branches = [tok + emit(child) for tok, child in sorted(node.items())]
-        return branches[0] if len(branches) == 1 else "(?:" + "|".join(branches) + ")"
-
-    return emit(root)
-
-
-def matches_any(lowered: Column, terms: Sequence[str]) -> Column:
-    """True when any rule term occurs in ``lowered``; NULL for NULL text."""
-    pattern = any_term_regex(terms)
-    if pattern is None:
-        return F.when(lowered.isNotNull(), F.lit(False))
-    return lowered.rlike(pattern)
-
-
-def literal_hits(lowered: Column, terms: Sequence[str] | Column) -> Column:
-    """Number of distinct literal terms contained in ``lowered`` (0 for NULL).
-
-    ``terms`` is a list of strings or an array column.  The count is one
-    higher-order ``filter`` over the term array, so the plan stays small
-    however many terms there are."""
-    if not isinstance(terms, Column):
-        distinct = sorted(set(t for t in terms if t))
-        if not distinct:
-            return F.lit(0)
-        terms = F.array(*[F.lit(t) for t in distinct])
-    return F.coalesce(F.size(F.filter(terms, lambda t: F.contains(lowered, t))), F.lit(0))
-
-
-def term_arrays(groups: dict[str, Sequence[str]]) -> Column:
-    """A literal map from a label to the array of its distinct terms."""
-    pairs = []
-    for label in sorted(groups):
-        distinct = sorted(set(t for t in groups[label] if t))
-        pairs += [F.lit(label), F.array(*[F.lit(t) for t in distinct]).cast("array<string>")]
-    if not pairs:
-        return F.create_map().cast("map<string,array<string>>")
-    return F.create_map(*pairs)
-
 
 def unicode_lower(text: Column) -> Column:
     """Unicode lower case, as used for every text test."""

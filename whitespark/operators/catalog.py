@@ -54,7 +54,7 @@ def error_snapshots(snapshots: DataFrame, config: AnalysisConfig = DEFAULT,
 
 
 # Listing card patterns (markdown as stored in snapshots).
-_RETAIL_START = r"^\[!\[(.*?)\]\("
+_RETAIL_START = r"^\[!\[((?:(?!\]\().)*? - .*?)\]\("
 _RETAIL_PRICE = r"\*\*\$([0-9][0-9,]*(?:\.[0-9]+)?)(?: - \$([0-9][0-9,]*(?:\.[0-9]+)?))?\*\*\]\("
 _REVIEW_COUNT = r"^([0-9]+(?:\.[0-9]+)?)([KM]?)\\\\$"
 _BRAND_START = r"^#### \[(.*?)\]\("
@@ -78,7 +78,7 @@ def extract_listings(lines: DataFrame) -> DataFrame:
     t = F.col("t")
     is_retail = t.rlike(_RETAIL_START)
     is_brand = t.rlike(_BRAND_START)
-    is_heading = t.startswith("#")
+    is_heading = t.rlike("^#{1,6} ")
     ln = F.col("line_number")
     # Both frames grow from the page's start in their own direction, so each
     # is evaluated incrementally: "nearest following" is the last non-NULL
@@ -104,7 +104,7 @@ def extract_listings(lines: DataFrame) -> DataFrame:
         F.last(F.when(new_price_hit, F.struct(ln.alias("ln"), F.regexp_extract(t, _BRAND_PRICE, 1).alias("y"))),
                 ignorenulls=True).over(after).alias("_newprice"),
         F.min(F.when(is_retail | is_brand | is_heading, ln)).over(after).alias("_next_block"),
-        F.last(F.when(t.startswith("## "), F.substring(t, 4, 1 << 20)), ignorenulls=True).over(before).alias("category"),
+        F.last(F.when(t.startswith("## "), F.expr("substring(t, 4)")), ignorenulls=True).over(before).alias("category"),
     )
     retail = feats.where(F.col("_retail") & F.col("_price").isNotNull())
     alt = F.regexp_extract(F.col("t"), _RETAIL_START, 1)

@@ -46,8 +46,8 @@ def review_volume_forecast(monthly: DataFrame, horizon: int = 6) -> DataFrame:
     fitted = indexed.withColumns({**fit("r"), **fit("d")})
     with_trend = fitted.select(
         F.month("review_month").alias("moy"),
-        (F.col("r") / (F.col("a_r") + F.col("b_r") * F.col("t"))).alias("ratio_r"),
-        (F.col("d") / (F.col("a_d") + F.col("b_d") * F.col("t"))).alias("ratio_d"),
+        F.try_divide(F.col("r"), F.col("a_r") + F.col("b_r") * F.col("t")).alias("ratio_r"),
+        F.try_divide(F.col("d"), F.col("a_d") + F.col("b_d") * F.col("t")).alias("ratio_d"),
         (F.col("a_r") + F.col("b_r") * F.col("t") > 0).alias("ok_r"),
         (F.col("a_d") + F.col("b_d") * F.col("t") > 0).alias("ok_d"),
     )

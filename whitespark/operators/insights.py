@@ -159,26 +159,23 @@ def theme_gap_vs_peers(fct: DataFrame, products_dim: DataFrame, peers: DataFrame
     The peer list holds at most ``peer_count`` rows, so it is broadcast to tag
     fact rows with their side; the fact never shuffles for it."""
     themed = fct.where(F.col("desire_flag") & F.col("desire_category").isNotNull())
-    focal = themed.where(F.coalesce(F.col("is_focal"), F.lit(False))).groupBy("desire_category") \
-        .agg(F.count(F.lit(1)).alias("focal_count"))
-    peer_names = peers.select(F.col("brand_name").alias("brand")).distinct()
-    peer_rows = (
-        themed.groupBy("product_id", "desire_category").agg(F.count(F.lit(1)).alias("_n"))
-        .join(products_dim.select("product_id", "brand"), "product_id")
-        .join(F.broadcast(peer_names), "brand", "left_semi")
-        .groupBy("desire_category").agg(F.sum("_n").cast("bigint").alias("peer_count"))
-    )
-    both = focal.join(peer_rows, "desire_category", "full_outer").select(
-        "desire_category",
-        F.coalesce(F.col("focal_count"), F.lit(0)).cast("bigint").alias("focal_count"),
-        F.coalesce(F.col("peer_count"), F.lit(0)).cast("bigint").alias("peer_count"),
+    peer_names = F.broadcast(peers.select(F.col("brand_name").alias("brand"), F.lit(1).alias("_peer")).distinct())
+    # One pass over the labelled reviews; both sides come from its counts.
+    counted = themed.groupBy("product_id", "desire_category").agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if(F.coalesce(F.col("is_focal"), F.lit(False))).alias("_focal"))
+    both = (
+        counted.join(products_dim.select("product_id", "brand"), "product_id", "left").join(peer_names, "brand", "left")
+        .groupBy("desire_category").agg(
+            F.sum("_focal").cast("bigint").alias("focal_count"),
+            F.coalesce(F.sum(F.col("_n") * F.col("_peer")), F.lit(0)).cast("bigint").alias("peer_count"))
+        .where("focal_count > 0 or peer_count > 0")
     )
     whole = Window.partitionBy()
     fshare = F.coalesce(percent(F.col("focal_count"), F.sum("focal_count").over(whole)), F.lit(0.0))
     pshare = F.coalesce(percent(F.col("peer_count"), F.sum("peer_count").over(whole)), F.lit(0.0))
     return both.select("desire_category", "focal_count", "peer_count",
                        fshare.alias("focal_share"), pshare.alias("peer_share")) \
-        .withColumn("share_gap", F.col("focal_share") - F.col("peer_share"))
+        .withColumn("share_gap", F.round(F.col("focal_share") - F.col("peer_share"), 1))
 
 
 def concept_lookup(summary: DataFrame, concepts: DataFrame) -> DataFrame:

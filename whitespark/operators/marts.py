@@ -301,19 +301,16 @@ def price_tier_benchmarks(fct: DataFrame, products_dim: DataFrame) -> DataFrame:
 
 
 def approx_brand_reach(fct: DataFrame, products_dim: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """Estimated distinct reviewers and products per brand with HyperLogLog++.
-
-    Sketches merge across partitions, so the estimate does not depend on row
-    order or partitioning and the state per brand stays a few kilobytes."""
-    per_product = fct.groupBy("product_id").agg(
-        _count().alias("_n"), F.hll_sketch_agg("author_id", 14).alias("_authors")
-    )
-    rows = per_product.join(products_dim.select("product_id", "brand").where(F.col("brand").isNotNull()), "product_id")
-    return rows.groupBy(F.col("brand").alias("brand_name")).agg(
-        F.sum("_n").cast("bigint").alias("review_count"),
-        F.hll_sketch_estimate(F.hll_union_agg("_authors")).cast("double").alias("reviewers"),
-        F.approx_count_distinct("product_id", relative_error).cast("double").alias("products"),
-    )
+    """Estimated distinct reviewers, and products, per brand.
+
+    HyperLogLog++ registers are merged by their maximum, so neither row order nor
+    partitioning changes the estimate.  A product has one row in ``products_dim``, which
+    makes the product count exact."""
+    brands = products_dim.select("product_id", "brand").where(F.col("brand").isNotNull())
+    reach = fct.select("product_id", "author_id").join(brands, "product_id").groupBy("brand").agg(
+        _count().alias("review_count"), F.approx_count_distinct("author_id", relative_error).cast("double").alias("reviewers"))
+    products = fct.select("product_id").distinct().join(brands, "product_id").groupBy("brand").agg(F.count("*").cast("double").alias("products"))
+    return reach.join(products, "brand").select(F.col("brand").alias("brand_name"), F.col("review_count").cast("bigint").alias("review_count"), "reviewers", "products")
 
 
 def brand_spelling_conflicts(products: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from whitespark.config import DEFAULT, AnalysisConfig
 from whitespark.functions.labels import focal_flag
 from whitespark.operators import evidence, insights, marts, staging, star
+from whitespark.session import stored
 from whitespark.sources.reviews import conform_raw
 from whitespark.sources.rules import RuleSet
 from whitespark.sources.tables import read_table, review_feed
@@ -68,13 +69,14 @@ class ReviewModel:
     def focal_fct_reviews(self) -> DataFrame:
         """The fact restricted to focal reviews, for jobs that read nothing else.
 
-        The focal product ids are taken first and the raw rows are reduced to
-        them (a semi-join) before deduplication and labelling, so only the
-        focal brand's text is shuffled and scanned for terms.  Dedup groups
+        The focal products are stored first: read back, their true size lets Spark
+        broadcast them, so the raw rows are reduced to the focal brand where they
+        are read, and only its text is shuffled and scanned for terms.  Dedup groups
         never span products, so the rows equal the focal rows of the full
         fact."""
         focal = self.stg_products.where(F.coalesce(focal_flag(F.col("brand_name"), self.config.focal_spellings),
                                                    F.lit(False)))
+        focal = stored(focal, "focal-products")
         raw = self.raw.join(focal.select("product_id"), "product_id", "left_semi")
         return star.fct_reviews(staging.stg_reviews(raw, self.config), focal, self.rules, self.config)
 

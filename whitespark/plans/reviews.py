@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from whitespark.operators import evidence, marts, staging, star
 from whitespark.plans.model import ReviewModel
+from whitespark.session import stored
 
 
 def stg_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,7 +161,10 @@ def theme_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def opportunity_brief(spark: SparkSession, data_dir: str) -> DataFrame:
     """One launch brief row per theme."""
-    return ReviewModel(spark, data_dir).opportunity_brief
+    model = ReviewModel(spark, data_dir)
+    # Five inputs of the brief read the labelled reviews; they are labelled once.
+    model.use("focal_fct_reviews", stored(model.focal_fct_reviews, "focal-reviews"))
+    return model.opportunity_brief
 
 
 def review_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -243,7 +247,7 @@ def desire_text_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Focal desire texts grouped into data-driven clusters, described by their words."""
     from whitespark.operators.clusters import cluster_desire_texts, describe_clusters, desire_texts
 
-    texts = desire_texts(ReviewModel(spark, data_dir).focal_fct_reviews)
+    texts = stored(desire_texts(ReviewModel(spark, data_dir).focal_fct_reviews), "desire-texts")
     return describe_clusters(cluster_desire_texts(texts, k=8))
 
 

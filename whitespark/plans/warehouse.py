@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from whitespark.operators import quality
 from whitespark.operators.staging import stg_catalog
 from whitespark.plans.model import ReviewModel
-from whitespark.session import fresh_work_dir
+from whitespark.session import fresh_work_dir, named_dir
 from whitespark.sources.tables import read_table
 
 VIEWS = ("stg_reviews", "stg_products")
@@ -88,7 +88,7 @@ def refresh_dashboard(model: ReviewModel, root: str) -> DataFrame:
 def build_tables(spark: SparkSession, data_dir: str, root: str | None = None) -> dict[str, DataFrame]:
     """The built review tables and the clean catalog, keyed by name, for the quality suite."""
     model = ReviewModel(spark, data_dir)
-    root = root or fresh_work_dir(spark, "warehouse")
+    root = root or named_dir(spark, "warehouse")
     tables = {name: _store(model, name, root) for name in STAR + MARTS}
     tables["stg_reviews"] = model.stg_reviews
     tables["stg_products"] = model.stg_products
@@ -104,13 +104,13 @@ def _suite(tables: dict) -> tuple[dict[str, DataFrame], quality.Suite]:
 
 
 def build_review_marts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the warehouse in a fresh folder under the shared checkpoint folder."""
+    """Build the warehouse in its folder under the shared one; a rerun replaces the tables there."""
     return build_review_marts(ReviewModel(spark, data_dir), fresh_work_dir(spark, "warehouse"))
 
 
 def refresh_dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh every dashboard dataset in a fresh folder under the shared checkpoint folder."""
-    return refresh_dashboard(ReviewModel(spark, data_dir), fresh_work_dir(spark, "dashboard"))
+    """Refresh every dashboard dataset in its folder under the shared one; a rerun replaces them."""
+    return refresh_dashboard(ReviewModel(spark, data_dir), named_dir(spark, "dashboard"))
 
 
 def not_null_violations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are planned around: adaptive execution re-plans joins
 # from runtime sizes (a small side becomes a broadcast, a skewed partition is
@@ -40,8 +40,8 @@ def build_session(master: str = "local[*]", app_name: str = "whitespark",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting names storage every executor can reach.  When it
-    is unset (a local session) a fresh folder is created and registered.
+    On a cluster this setting names storage every executor can reach, and must
+    be set.  In a local session a fresh folder stands in for it.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -51,11 +51,30 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
     local = tempfile.mkdtemp(prefix="whitespark-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir() or local
 
 
+def named_dir(spark: SparkSession, name: str) -> str:
+    """A folder that keeps its place from run to run and session to session.
+
+    It lies in ``spark.checkpoint.dir`` itself, not in the part of it that belongs to
+    one session."""
+    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    return os.path.join(configured or checkpoint_root(spark), name)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a table to the shared work folder and read it back, so that Spark knows its
+    size and later steps do not compute it again."""
+    path = fresh_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def fresh_work_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared checkpoint folder for one run."""
     root = checkpoint_root(spark)

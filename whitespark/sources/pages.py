@@ -27,14 +27,22 @@ _TAG = r"(?s)<[A-Za-z/!?][^>]*>"
 
 @pandas_udf(T.StringType())
 def decode_entities(text: pd.Series) -> pd.Series:
-    """HTML character references (named and numeric) decoded; NULL stays NULL."""
-    return text.map(lambda s: html.unescape(s) if isinstance(s, str) else None)
+    """HTML character references (named and numeric) decoded; NULL stays NULL, and a text
+    with a reference that cannot be decoded becomes NULL."""
+    return text.map(_unescape)
+
+
+def _unescape(text: str | None) -> str | None:
+    try:
+        return html.unescape(text) if isinstance(text, str) else None
+    except ValueError:  # a number of thousands of digits
+        return None
 
 
 def visible_text(page: Column) -> Column:
     """Text a reader sees: scripts, styles and comments removed, tags removed,
     entities decoded, white space runs made one space, trimmed."""
-    stripped = F.regexp_replace(F.regexp_replace(F.coalesce(page, F.lit("")), _INVISIBLE, " "), _TAG, " ")
+    stripped = F.regexp_replace(F.regexp_replace(F.coalesce(page, F.lit("")), _INVISIBLE, ""), _TAG, "")
     return F.trim(F.regexp_replace(decode_entities(stripped), r"(?U)\s+", " "))
 
 
@@ -44,11 +52,10 @@ def html_to_markdown(page: Column) -> Column:
     md = F.coalesce(page, F.lit(""))
     md = F.regexp_replace(md, _INVISIBLE, "")
     md = F.regexp_replace(md, _HEAD, "")
-    md = F.regexp_replace(md, r"(?is)<nav\b[^>]*>.*?(</nav\s*>|\z)", "")
     md = F.regexp_replace(md, r"\r\n?", "\n")
     md = F.regexp_replace(md, r"(?is)<img\b[^>]*?alt=\"([^\"]*)\"[^>]*?src=\"([^\"]*)\"[^>]*>", "![$1]($2)")
     md = F.regexp_replace(md, r"(?is)<img\b[^>]*?src=\"([^\"]*)\"[^>]*?alt=\"([^\"]*)\"[^>]*>", "![$2]($1)")
-    md = F.regexp_replace(md, r"(?is)<a\b[^>]*?href=\"([^\"]*)\"[^>]*>(.*?)</a\s*>", "[$2]($1)")
+    md = F.regexp_replace(md, r"(?is)<a\b[^>]*?\shref\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))[^>]*>(.*?)</a\s*>", "[$4]($1$2$3)")
     for level in range(6, 0, -1):
         md = F.regexp_replace(md, rf"(?is)<h{level}\b[^>]*>\s*", "\n\n" + "#" * level + " ")
         md = F.regexp_replace(md, rf"(?is)\s*</h{level}\s*>", "\n\n")
@@ -56,7 +63,7 @@ def html_to_markdown(page: Column) -> Column:
     md = F.regexp_replace(md, r"(?is)<(b|strong)\b[^>]*>(.*?)</(b|strong)\s*>", "**$2**")
     md = F.regexp_replace(md, r"(?is)<(i|em)\b[^>]*>(.*?)</(i|em)\s*>", "*$2*")
     md = F.regexp_replace(md, r"(?is)<br\s*/?>", "\n")
-    md = F.regexp_replace(md, r"(?is)</?(p|div|article|section|ul|ol|footer|header|main|table|tr)\b[^>]*>", "\n\n")
+    md = F.regexp_replace(md, r"(?is)</?(p|div|article|section|nav|ul|ol|footer|header|main|table|tr)\b[^>]*>", "\n\n")
     md = F.regexp_replace(md, _TAG, "")
     md = decode_entities(md)
     md = F.regexp_replace(md, r"[ \t]+\n", "\n")

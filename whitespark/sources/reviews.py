@@ -16,25 +16,29 @@ from whitespark.config import DEFAULT, AnalysisConfig
 from whitespark.sources.tables import REVIEW_COLUMNS, REVIEW_SCHEMA
 
 
+# Fields may hold commas, doubled quotes and line breaks.
+_CSV = {"multiLine": True, "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+
+
 def read_reviews_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Read review CSV files (a path, glob or list) with the fixed schema.
 
-    Columns are matched by header name, so files may order them differently;
-    a column a file lacks is NULL.  Every field is read as text first and
-    typed afterwards, so a malformed number becomes NULL instead of failing
-    the load.
+    Columns are found by the names in each file's header: their order does not
+    matter, further columns are ignored, and a column that a file lacks is NULL.
+    Every field is read as text first and typed afterwards, so a malformed number
+    becomes NULL instead of failing the load.
     """
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "[!._]*").load(paths).select("path")
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for row in files.sort("path").toLocalIterator():  # names only; files with one header are read together
+        header = tuple(spark.read.option("header", True).options(**_CSV).csv(row["path"]).columns)
+        by_header.setdefault(header, []).append(row["path"])
     text_schema = T.StructType([T.StructField(c, T.StringType()) for c in REVIEW_COLUMNS])
-    raw = (
-        spark.read.schema(text_schema)
-        .option("header", True)
-        .option("multiLine", True)
-        .option("escape", '"')
-        .option("quote", '"')
-        .option("enforceSchema", False)
-        .option("mode", "PERMISSIVE")
-        .csv(paths)
-    )
+    raw = spark.createDataFrame([], text_schema)
+    for header, same in by_header.items():
+        own = spark.read.schema(T.StructType([T.StructField(c, T.StringType()) for c in header])).option("header", True).options(**_CSV).csv(same)
+        named = {c.strip().lower(): c for c in reversed(header)}
+        raw = raw.unionAll(own.select(*[F.col(f"`{named[c]}`").alias(c) if c in named else F.lit(None).cast("string").alias(c) for c in REVIEW_COLUMNS]))
     typed = []
     for field in REVIEW_SCHEMA.fields:
         c = F.col(field.name)
