@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from whitespark.llm.common import stored
+from whitespark.llm.words import mix
 
 CENTROIDS = 32
 # Rows that the codebooks are fitted on; all rows are indexed.
@@ -81,28 +82,29 @@ def _matrix(column: pa.Array, width: int) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, width)
 
 
-def _blocks(rows: int):
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One row for each ``rows`` vectors, which stand in the order of their cells."""
-        part, made, waiting = TaskContext.get().partitionId(), 0, []
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for all vectors of a block; rows of a block follow one another."""
+    waiting: list[pa.RecordBatch] = []
 
-        def block(table: pa.Table) -> pa.RecordBatch:
-            cells = table["cell"].to_numpy()
-            vectors = table["vector"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
-            return pa.RecordBatch.from_pydict({
-                "block": [part << 32 | made], "ids": [table["vec_id"].to_numpy().tobytes()], "cells": [cells.astype(np.int32).tobytes()],
-                "vectors": [vectors.astype(np.float64).tobytes()], "held": [np.unique(cells).tolist()]})
+    def packed() -> pa.RecordBatch:
+        table = pa.Table.from_batches(waiting)
+        cells = table["cell"].to_numpy()
+        vectors = table["vector"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
+        return pa.RecordBatch.from_pydict({
+            "block": [table["block"][0].as_py()], "ids": [table["vec_id"].to_numpy().tobytes()], "cells": [cells.astype(np.int32).tobytes()],
+            "vectors": [vectors.astype(np.float64).tobytes()], "held": [np.unique(cells).tolist()]})
 
-        for batch in batches:
-            waiting.append(batch)
-            while sum(map(len, waiting)) >= rows:
-                table = pa.Table.from_batches(waiting)
-                yield block(table.slice(0, rows))
-                made, waiting = made + 1, table.slice(rows).to_batches()
-        if sum(map(len, waiting)):
-            yield block(pa.Table.from_batches(waiting))
-
-    return pack
+    for batch in batches:
+        block = batch["block"].to_numpy()
+        bounds = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(block)]
+        for start, end in zip(bounds, bounds[1:]):
+            if start < end:
+                if waiting and waiting[-1]["block"][0].as_py() != block[start]:
+                    yield packed()
+                    waiting = []
+                waiting.append(batch.slice(start, end - start))
+    if waiting:
+        yield packed()
 
 
 def nearest(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
@@ -137,16 +139,21 @@ def nearest(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
         for batch in batches:
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(index.cells(_matrix(batch.column(1), width)))], ["vec_id", "vector", "cell"])
 
-    celled = rows.mapInArrow(assign, "vec_id long, vector array<double>, cell long").repartitionByRange("cell", "vec_id").sortWithinPartitions("cell", "vec_id")
-    blocks = stored(celled.mapInArrow(_blocks(ROWS_PER_BLOCK), "block long, ids binary, cells binary, vectors binary, held array<long>"), "vector-blocks")
+    celled = stored(rows.mapInArrow(assign, "vec_id long, vector array<double>, cell long"), "vector-cells")
+    for row in celled.groupBy("cell").count().collect():  # at most one row for each pair of centroids
+        index.rows[row["cell"]] = row["count"]
+    # Neighbouring cells share a block until it is full; a larger cell is dealt out to several.
+    first_block = (np.cumsum(index.rows) - index.rows) // ROWS_PER_BLOCK
+    n_blocks = np.maximum(-(-index.rows // ROWS_PER_BLOCK), 1)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cells, rows_ = np.unique(np.frombuffer(b"".join(batch.column(0).to_pylist()), np.int32), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(cells.astype(np.int64)), pa.array(rows_)], ["cell", "rows"])
+            cell = batch.column(2).to_numpy()
+            spread = (mix(batch.column(0).to_numpy().view(np.uint64)) % n_blocks[cell].astype(np.uint64)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(first_block[cell] + spread)], ["vec_id", "vector", "cell", "block"])
 
-    for row in blocks.select("cells").mapInArrow(count, "cell long, rows long").groupBy("cell").agg(F.sum("rows").alias("rows")).collect():
-        index.rows[row["cell"]] = row["rows"]  # at most one row for each pair of centroids
+    dealt = celled.mapInArrow(deal, "vec_id long, vector array<double>, cell long, block long").repartition("block").sortWithinPartitions("block", "cell")
+    blocks = stored(dealt.mapInArrow(_pack, "block long, ids binary, cells binary, vectors binary, held array<long>"), "vector-blocks")
     enough = max(VISITED_ROWS + k, int(VISITED_SHARE * index.rows.sum()))
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
