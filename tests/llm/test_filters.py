@@ -3,6 +3,7 @@
 import itertools
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from whitespark.llm import decontamination, licenses, toxicity
@@ -33,6 +34,16 @@ def test_held_out_accuracy(spark):
     assert toxicity.with_toxicity(table, none).agg(F.max("toxicity")).first()[0] < 0.5
 
 
+def test_features_count_repeated_words_and_beginnings():
+    column = pa.array(["stained stainless STAINED glass", None, "", "stained", "on on on on on"])
+    found, row = toxicity.features(column)
+    pairs = set(zip(row.tolist(), found.tolist()))
+    assert len(pairs) == len(row)  # nothing repeats
+    # Words: stained twice, stainless, glass.  Beginnings: stain three times, glass, stained twice, stainle.
+    assert np.bincount(row, minlength=5).tolist() == [4 + 4 + 3, 0, 0, 3, toxicity.LEVELS]
+    assert {f for r, f in pairs if r == 3} < {f for r, f in pairs if r == 0}
+
+
 def test_license_notices(spark):
     notice = "Licensed under the Apache License, Version 2.0."
     mit = licenses.TEMPLATES["MIT"][1]

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from whitespark.llm.common import annotated, read_documents
-from whitespark.llm.words import word_windows
+from whitespark.llm.words import mix, word_windows
 
 # Texts of each kind that the classifier is fitted on; all texts are scored.
 FIT_TEXTS = 5_000
@@ -24,11 +24,18 @@ THRESHOLD = 0.7
 
 
 # Bytes of the word beginnings that count beside whole words, since insults are inflected and compounded.
-BEGINNINGS = (4, 5, 6)
+BEGINNINGS = (5, 7)
+# A beginning that many harmless words share says little alone; several such words in one text say more.
+LEVELS = 3
+_HASH_BITS = np.uint64(44)
 
 
 def features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Words and word beginnings of a column as numbers, and the row of each."""
+    """Words and word beginnings of a column as numbers, and the row of each.
+
+    The second and third occurrence in a text are features of their own; no feature
+    repeats within a row.
+    """
     found, rows = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     for words in word_windows(column):
         found.append(words.hash | np.uint64(1 << 63))
@@ -41,7 +48,13 @@ def features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             if i + 1 in BEGINNINGS:
                 found.append(begun[inside] | np.uint64((i + 1) << 56))
                 rows.append(words.row[inside])
-    return np.concatenate(found), np.concatenate(rows)
+    # One number in the order of row and hash sorts much faster than two; a batch has fewer than 2**20 rows.
+    key = np.sort(np.concatenate(rows).astype(np.uint64) << _HASH_BITS | mix(np.concatenate(found)) >> np.uint64(20))
+    first = np.flatnonzero(np.append(True, key[1:] != key[:-1])[: len(key)])
+    level = np.arange(len(key)) - np.repeat(first, np.diff(np.append(first, len(key))))
+    key, level = key[level < LEVELS], level[level < LEVELS]
+    hashed = key & np.uint64((1 << 44) - 1)
+    return hashed | level.astype(np.uint64) << _HASH_BITS, (key >> _HASH_BITS).astype(np.int64)
 
 
 class Classifier(NamedTuple):
@@ -52,22 +65,20 @@ class Classifier(NamedTuple):
     bias: float
 
     def score(self, column: pa.Array) -> pa.Array:
-        """Probability that each text is toxic; each word and beginning counts once."""
+        """Probability that each text is toxic; each feature counts once."""
         total = np.full(len(column), self.bias)
         if len(self.words):
             words, row = features(column)
             place = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
             known = np.flatnonzero(self.words[place] == words)
-            pairs = np.unique(row[known] * len(self.words) + place[known])
-            total += np.bincount(pairs // len(self.words), self.weights[pairs % len(self.words)], len(column))
+            total += np.bincount(row[known], self.weights[place[known]], len(column))
         return pa.array(1 / (1 + np.exp(-np.clip(total, -50, 50))))
 
 
 def _distinct_words(column: pa.Array) -> pa.Array:
     words, row = features(column)
-    order = np.argsort(row, kind="stable")
     ends = np.cumsum(np.bincount(row, minlength=len(column)))
-    return pa.array([np.unique(part).tobytes() for part in np.split(words[order], ends[:-1])], pa.binary())
+    return pa.array([part.tobytes() for part in np.split(words, ends[:-1])], pa.binary())
 
 
 def _some(rows: DataFrame, limit: int) -> DataFrame:
@@ -98,13 +109,14 @@ def _telling_words(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior:
     return words[(prior * own >= 0.5 * usual) & (own - usual >= 5 * np.sqrt(usual / len(toxic)))]
 
 
-def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, steps: int = 800, rate: float = 0.05, sparsity: float = 1e-5, slack: float = 0.05) -> Classifier:
+def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, steps: int = 800, rate: float = 0.05,
+        sparsity: float = 1e-5, slack: float = 0.05) -> Classifier:
     """Fit a sparse linear classifier to the distinct features of texts.
 
     ``prior`` is the share of toxic texts among the unlabelled.  Only words that are
     clearly commoner in toxic texts get a weight.  The risk over harmless texts may fall
-    ``slack`` below zero, as its estimate from few texts does by chance, before steps turn back.  Without texts of either kind every score is
-    ``prior``.
+    ``slack`` below zero, as its estimate from few texts does by chance, before steps turn
+    back.  Without texts of either kind every score is ``prior``.
     """
     prior = min(max(prior, 1e-4), 1 - 1e-4)
     base = float(np.log(prior / (1 - prior)))
@@ -114,9 +126,6 @@ def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, ste
     if not len(vocabulary):
         return Classifier(np.zeros(0, np.uint64), np.zeros(0), base)
 
-    def table(texts: list[np.ndarray]) -> list[np.ndarray]:
-        return [np.flatnonzero(np.isin(vocabulary, t, assume_unique=True)) for t in texts]
-
     def table(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, int]:
         own = [np.flatnonzero(np.isin(vocabulary, t, assume_unique=True)) for t in texts]
         return np.concatenate(own), np.repeat(np.arange(len(own)), [len(o) for o in own]), len(own)
