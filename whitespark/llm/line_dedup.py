@@ -159,6 +159,8 @@ def _compare(table: pa.Table, starts: np.ndarray) -> Iterator[pa.RecordBatch]:
     shingle = np.unique(values, return_inverse=True)[1]
     distinct = int(shingle.max(initial=0)) + 1
     keys = np.sort(np.repeat(np.arange(n), size) * distinct + shingle)
+    # Where the shared shingle stands in each row, which bounds what two rows can share before and after it.
+    place = np.flatnonzero(values == np.repeat(table["token"].to_numpy(), size)) - offsets[:-1]
     later = ends - np.arange(n) - 1
     until = np.cumsum(later)
     for at in range(0, int(until[-1]), PAIRS):
@@ -166,7 +168,9 @@ def _compare(table: pa.Table, starts: np.ndarray) -> Iterator[pa.RecordBatch]:
         a = np.searchsorted(until, pair, "right")
         b = a + 1 + pair - (until[a] - later[a])
         small, large = np.minimum(size[a], size[b]), np.maximum(size[a], size[b])
-        near = (small >= SIMILARITY * large) & (~crossing[a] | (side[a] != side[b])) & (line_id[a] != line_id[b])
+        most = np.minimum(place[a], place[b]) + np.minimum(size[a] - place[a], size[b] - place[b])
+        near = (small >= SIMILARITY * large) & (most >= SIMILARITY * (small + large - most) - 1e-9)
+        near &= (~crossing[a] | (side[a] != side[b])) & (line_id[a] != line_id[b])
         a, b = a[near], b[near]
         own = np.repeat(np.arange(len(a)), size[a])
         each = shingle[np.repeat(offsets[a] - np.cumsum(size[a]) + size[a], size[a]) + np.arange(int(size[a].sum()))]
