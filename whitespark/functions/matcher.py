@@ -41,29 +41,30 @@ def _term_pattern(term: str) -> str:
     return "".join("[^\n]" if ch == "." else re.escape(ch) for ch in term)
 
 
-def _automaton(spec: TermSpec):
-    cached = _AUTOMATA.get(spec)
+def _automaton(spec: TermSpec, inner: bool = True):
+    cached = _AUTOMATA.get((spec, inner))
     if cached is not None:
         return cached
+    start = "" if inner else r"(?<![^\W_])"
     anchors: dict[str, list] = {}
     always: list = []
     for term_id, term, wildcard in spec:
         if wildcard and "." in term:
             pieces = [p for p in term.split(".") if p]
-            check = re.compile(_term_pattern(term))
+            check = re.compile(start + _term_pattern(term))
             if not pieces:
                 always.append((term_id, check))
                 continue
             anchors.setdefault(max(pieces, key=len), []).append((term_id, check))
         else:
-            anchors.setdefault(term, []).append((term_id, None))
+            anchors.setdefault(term, []).append((term_id, None if inner else re.compile(start + re.escape(term))))
     automaton = ahocorasick.Automaton()
     for anchor, entries in anchors.items():
         automaton.add_word(anchor, entries)
     if anchors:
         automaton.make_automaton()
-    _AUTOMATA[spec] = (automaton if anchors else None, always)
-    return _AUTOMATA[spec]
+    _AUTOMATA[spec, inner] = (automaton if anchors else None, always)
+    return _AUTOMATA[spec, inner]
 
 
 def _find(text: str, automaton, always) -> list[int]:
@@ -83,10 +84,10 @@ def _find(text: str, automaton, always) -> list[int]:
     return sorted(found)
 
 
-def _udf(spec: TermSpec):
+def _udf(spec: TermSpec, inner: bool):
     @pandas_udf(T.ArrayType(T.IntegerType()))
     def find_terms(texts: pd.Series) -> pd.Series:
-        automaton, always = _automaton(spec)
+        automaton, always = _automaton(spec, inner)
         return texts.map(lambda s: _find(s, automaton, always) if isinstance(s, str) else [])
 
     # Marked non-deterministic so the optimizer never copies the call into a
@@ -94,25 +95,29 @@ def _udf(spec: TermSpec):
     return find_terms.asNondeterministic()
 
 
-def _builtin(lowered: Column, spec: TermSpec) -> Column:
+def _builtin(lowered: Column, spec: TermSpec, inner: bool = True) -> Column:
     hits = []
     for term_id, term, wildcard in spec:
-        if wildcard and "." in term:
-            hit = lowered.rlike(_term_pattern(term).replace("[^\n]", "[^\\n]"))
+        if not inner or (wildcard and "." in term):
+            start = "" if inner else r"(?<![\p{L}\p{N}])"
+            pieces = term.split(".") if wildcard else [term]
+            hit = lowered.rlike(start + r"[^\n]".join(re.escape(p) for p in pieces))
         else:
             hit = F.contains(lowered, F.lit(term))
         hits.append(F.when(hit, F.lit(term_id)))
     return F.filter(F.array(*hits), lambda x: x.isNotNull()) if hits else F.array().cast("array<int>")
 
 
-def term_ids(lowered: Column, spec: Sequence[tuple[int, str, bool]]) -> Column:
-    """Sorted ids of the terms found in ``lowered``; empty for NULL text."""
+def term_ids(lowered: Column, spec: Sequence[tuple[int, str, bool]], inner: bool = True) -> Column:
+    """Ids of the terms found in ``lowered``; empty for NULL text.
+
+    Without ``inner``, a term counts only where no letter or digit stands before it."""
     spec = tuple((int(i), str(t), bool(w)) for i, t, w in spec if t)
     if not spec:
         return F.array().cast("array<int>")
     if ahocorasick is None:
-        return F.coalesce(_builtin(lowered, spec), F.array().cast("array<int>"))
-    return _udf(spec)(lowered)
+        return F.coalesce(_builtin(lowered, spec, inner), F.array().cast("array<int>"))
+    return _udf(spec, inner)(lowered)
 
 
 def any_of(ids: Column, wanted: Sequence[int]) -> Column:

@@ -240,3 +240,13 @@ def search_evidence(catalog: DataFrame, terms: Sequence[str], k: int = 10) -> Da
     top = scored.orderBy(*order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("position"),
                       "source_name", "source_url", "line_number", "content_text", "score")
+
+
+def snapshot_price_index(listings: DataFrame) -> DataFrame:
+    """Weekly median listing price per category over all sources.
+
+    A product of a source counts once a week, at its lowest price."""
+    week = F.trunc("snapshot_date", "week").alias("week_start")
+    prices = listings.where(F.col("category").isNotNull()).groupBy("category", week, "slug", "product_name").agg(F.min("low_price").alias("_price"))
+    return prices.groupBy("category", "week_start").agg(
+        F.median("_price").alias("median_price"), F.count(F.lit(1)).alias("listing_count"), F.countDistinct("slug").alias("source_count"))

@@ -205,3 +205,24 @@ def revenue_projection(summary: DataFrame, concepts: DataFrame, config: Analysis
         ratio(per_buyer).alias("buyers"), ratio(per_customer).alias("customers"),
         revenue.cast("double").alias("revenue"),
     )
+
+
+def competitive_gap_ranking(fct: DataFrame, products_dim: DataFrame, summary: DataFrame, peers: DataFrame) -> DataFrame:
+    """Rank the focal themes by demand, dissatisfaction and how badly the top peers serve them.
+
+    A theme's place is the sum of its places on the three axes, equal values sharing one, so
+    a theme that is nowhere worse and somewhere better than another always ranks before it."""
+    served = ~F.col("desire_flag") & (F.col("sentiment_bucket") == "positive")
+    counted = fct.where(F.col("desire_category").isNotNull()).groupBy("product_id", "desire_category").agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if(served).alias("_served"))
+    # The peer list has ``peer_count`` rows.
+    by_theme = counted.join(products_dim.select("product_id", F.col("brand").alias("brand_name")), "product_id").join(
+        F.broadcast(peers.select("brand_name")), "brand_name", "left_semi").groupBy("desire_category").agg(
+        F.sum("_n").alias("_n"), F.sum("_served").alias("_served"))
+    themes = summary.select("desire_category", "desire_count", "avg_rating").join(by_theme, "desire_category", "left").select(
+        "desire_category", "desire_count", "avg_rating", F.coalesce("_n", F.lit(0)).alias("peer_reviews"),
+        percent(F.col("_served"), F.col("_n")).alias("peer_served_pct"))
+    axes = (F.desc("desire_count"), F.coalesce("avg_rating", F.lit(5.0)), F.coalesce("peer_served_pct", F.lit(0.0)))
+    places = sum((F.dense_rank().over(Window.orderBy(axis)) for axis in axes), F.lit(0))
+    return themes.withColumn("_places", places).withColumn(
+        "gap_rank", F.row_number().over(Window.orderBy("_places", F.desc("desire_count"), "desire_category"))).drop("_places")

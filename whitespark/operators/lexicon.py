@@ -1,12 +1,15 @@
-"""Lexicon tuning: how many reviews each rule term matches."""
+"""Lexicon tuning: reviews matched by each term, themes voiced together and hits inside other words."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from whitespark.functions.matcher import term_ids
+from whitespark.functions.matcher import any_of, term_ids
+from whitespark.functions.rounding import percent
 from whitespark.functions.text import unicode_lower
+from whitespark.operators.marts import focal_scope
+from whitespark.operators.star import desire_category
 from whitespark.sources.rules import RuleSet
 
 MATCHED_RULES = ("complaint", "desire", "theme")
@@ -31,3 +34,30 @@ def rule_term_hits(fct: DataFrame, rule_terms: DataFrame, rules: RuleSet) -> Dat
             F.coalesce(F.col("reviews"), F.lit(0)).cast("bigint").alias("reviews"),
             F.coalesce(F.col("focal_reviews"), F.lit(0)).cast("bigint").alias("focal_reviews"),
         )
+
+
+def theme_cooccurrence(fct: DataFrame, rules: RuleSet) -> DataFrame:
+    """How often two themes are voiced in the same focal desire review, whatever their priority.
+
+    A review gives one row for each pair of its themes, of which there are few; a theme
+    paired with itself gives the reviews that voice it at all."""
+    found = term_ids(unicode_lower(F.col("review_text")), rules.matching_spec(("theme",)))
+    rows = focal_scope(fct, desires=True).select(found.alias("_ids"))
+    labels = [F.when(any_of(F.col("_ids"), rules.ids_of("theme", label)), F.lit(label)) for label in sorted(rules.theme_labels)]
+    voiced = rows.select(F.array_compact(F.array(*labels) if labels else F.array().cast("array<string>")).alias("_t"))
+    pairs = F.expr("flatten(transform(_t, (a, i) -> transform(slice(_t, i + 1, size(_t)), b -> struct(a as theme_a, b as theme_b))))")
+    counted = voiced.select(F.explode(pairs).alias("_p")).groupBy("_p.theme_a", "_p.theme_b").agg(F.count(F.lit(1)).alias("review_count"))
+    # From here on there is one row for each pair of themes.
+    totals = counted.where("theme_a = theme_b").agg(F.map_from_entries(F.collect_list(F.struct("theme_a", "review_count"))).alias("_n"))
+    either = F.col("_n")[F.col("theme_a")] + F.col("_n")[F.col("theme_b")] - F.col("review_count")
+    return counted.where("theme_a <> theme_b").crossJoin(F.broadcast(totals)).select(
+        "theme_a", "theme_b", "review_count", either.alias("either_count"), percent(F.col("review_count"), either).alias("overlap_pct"))
+
+
+def theme_inner_word_audit(fct: DataFrame, rules: RuleSet) -> DataFrame:
+    """How theme and desire labels would change if terms no longer matched inside other words."""
+    ids = term_ids(unicode_lower(F.col("review_text")), rules.matching_spec(("desire", "theme")), inner=False)
+    strict = fct.select("desire_category", "is_focal", "desire_flag", ids.alias("_ids"))
+    return strict.groupBy(F.col("desire_category").alias("theme"), desire_category(F.col("_ids"), rules).alias("strict_theme")).agg(
+        F.count(F.lit(1)).alias("review_count"), F.count_if("is_focal").alias("focal_count"), F.count_if("desire_flag").alias("desire_count"),
+        F.count_if(any_of(F.col("_ids"), rules.ids_of("desire"))).alias("strict_desire_count"))

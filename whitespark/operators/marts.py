@@ -322,3 +322,16 @@ def brand_spelling_conflicts(products: DataFrame) -> DataFrame:
              F.countDistinct("product_id").alias("product_count"))
         .where(F.size("spellings") >= 2)
     )
+
+
+def product_complaint_watch(fct: DataFrame) -> DataFrame:
+    """Monthly complaint rate of every product against its rate over the twelve calendar months before."""
+    monthly = fct.where(F.col("review_date").isNotNull()).groupBy("product_id", F.trunc("review_date", "month").alias("review_month")).agg(
+        _count().alias("review_count"), F.count_if("complaint_flag").alias("_complaints"))
+    number = F.year("review_month") * 12 + F.month("review_month")
+    past_year = Window.partitionBy("product_id").orderBy(number).rangeBetween(-12, -1)
+    compared = monthly.select(
+        "product_id", "review_month", "review_count", percent(F.col("_complaints"), F.col("review_count")).alias("complaint_rate"),
+        F.coalesce(F.sum("review_count").over(past_year), F.lit(0)).alias("prior_reviews"),
+        percent(F.sum("_complaints").over(past_year), F.sum("review_count").over(past_year)).alias("prior_complaint_rate"))
+    return compared.withColumn("rate_change", F.round(F.col("complaint_rate") - F.col("prior_complaint_rate"), 1))

@@ -109,3 +109,8 @@ def search_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     m = ReviewModel(spark, data_dir)
     terms = m.rules.terms_of("theme", "SPF & Sun Protection")
     return catalog.search_evidence(_catalog(spark, data_dir), terms, 10)
+
+
+def snapshot_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly median listing price per category over all sources."""
+    return catalog.snapshot_price_index(extract_listings(spark, data_dir))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from whitespark.operators import evidence, marts, staging, star
+from whitespark.operators import audience, evidence, insights, lexicon, marts, staging, star
 from whitespark.plans.model import ReviewModel
 from whitespark.session import stored
 
@@ -257,3 +257,45 @@ def rule_term_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 
     m = ReviewModel(spark, data_dir)
     return hits(m.fct_reviews, m.rule_terms, m.rules)
+
+
+def theme_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often two themes are voiced in the same focal review."""
+    m = ReviewModel(spark, data_dir)
+    return lexicon.theme_cooccurrence(m.focal_fct_reviews, m.rules)
+
+
+def theme_inner_word_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label changes if rule terms no longer matched inside other words."""
+    m = ReviewModel(spark, data_dir)
+    return lexicon.theme_inner_word_audit(m.fct_reviews, m.rules)
+
+
+def reviewer_repeat_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each theme's reviewers who review several focal products."""
+    return audience.reviewer_repeat_rate(ReviewModel(spark, data_dir).focal_fct_reviews)
+
+
+def skin_profile_needs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Theme weights for each skin type and skin tone."""
+    return audience.skin_profile_needs(ReviewModel(spark, data_dir).focal_fct_reviews)
+
+
+def brand_cross_shopping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Other brands that focal reviewers review, with both ratings."""
+    m = ReviewModel(spark, data_dir)
+    return audience.brand_cross_shopping(m.fct_reviews, m.dim_products)
+
+
+def product_complaint_watch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly complaint rate of every product against its own past year."""
+    return marts.product_complaint_watch(ReviewModel(spark, data_dir).fct_reviews)
+
+
+def competitive_gap_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Focal themes ranked by demand, dissatisfaction and weak service by the top peers."""
+    m = ReviewModel(spark, data_dir)
+    # Three inputs read the labels, none the texts; reviews are labelled once.
+    labelled = m.use("fct_reviews", stored(m.fct_reviews.drop("review_text", "review_title", "desire_text"), "review-labels"))
+    m.use("focal_fct_reviews", labelled)
+    return insights.competitive_gap_ranking(labelled, m.dim_products, m.whitespace_summary, m.top_peers)

@@ -1,4 +1,4 @@
--- brand_kpis
+-- Tables that the queries in reviews/ build on; each of them follows this text.
 WITH conformed AS (
     SELECT nullif(author_id, '') AS author_id, rating, nullif(is_recommended, '') AS is_recommended,
            substr(nullif(review_text, ''), 1, 5000) AS review_text,
@@ -108,4 +108,3 @@ competitor_benchmarks AS (
            CAST(row_number() OVER (ORDER BY review_count DESC, brand_name) AS INTEGER) AS rank
     FROM benchmarks
 )
-SELECT * FROM brand_kpis

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from whitespark.operators import quality
 from whitespark.operators.staging import stg_catalog
 from whitespark.plans.model import ReviewModel
-from whitespark.session import fresh_work_dir, named_dir
+from whitespark.session import named_dir
 from whitespark.sources.tables import read_table
 
 VIEWS = ("stg_reviews", "stg_products")
@@ -105,7 +105,7 @@ def _suite(tables: dict) -> tuple[dict[str, DataFrame], quality.Suite]:
 
 def build_review_marts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the warehouse in its folder under the shared one; a rerun replaces the tables there."""
-    return build_review_marts(ReviewModel(spark, data_dir), fresh_work_dir(spark, "warehouse"))
+    return build_review_marts(ReviewModel(spark, data_dir), named_dir(spark, "review-marts"))
 
 
 def refresh_dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
