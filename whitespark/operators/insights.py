@@ -226,3 +226,13 @@ def competitive_gap_ranking(fct: DataFrame, products_dim: DataFrame, summary: Da
     places = sum((F.dense_rank().over(Window.orderBy(axis)) for axis in axes), F.lit(0))
     return themes.withColumn("_places", places).withColumn(
         "gap_rank", F.row_number().over(Window.orderBy("_places", F.desc("desire_count"), "desire_category"))).drop("_places")
+
+
+def theme_movement(previous: DataFrame, current: DataFrame) -> DataFrame:
+    """How every theme moved between two whitespace summaries; a theme missing from one counts 0 there."""
+    joined = previous.alias("p").join(current.alias("c"), "desire_category", "full")
+    count = [F.coalesce(F.col(f"{side}.desire_count"), F.lit(0)) for side in "pc"]
+    return joined.select(
+        "desire_category", count[0].alias("previous_count"), count[1].alias("current_count"), (count[1] - count[0]).alias("count_change"),
+        F.col("p.opportunity_score").alias("previous_score"), F.col("c.opportunity_score").alias("current_score"),
+        F.col("p.rank").alias("previous_rank"), F.col("c.rank").alias("current_rank"), (F.col("p.rank") - F.col("c.rank")).alias("rank_change"))

@@ -15,10 +15,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from whitespark.operators import quality
+from whitespark.operators import insights, quality
 from whitespark.operators.staging import stg_catalog
 from whitespark.plans.model import ReviewModel
-from whitespark.session import named_dir
+from whitespark.session import named_dir, stored
 from whitespark.sources.tables import read_table
 
 VIEWS = ("stg_reviews", "stg_products")
@@ -36,12 +36,12 @@ def _store(model: ReviewModel, name: str, root: str) -> DataFrame:
     """Replace table ``name`` under ``root`` in full, read it back and register it by name."""
     path = os.path.join(root, name)
     getattr(model, name).write.mode("overwrite").parquet(path)
-    stored = model.spark.read.parquet(path)
-    stored.createOrReplaceTempView(name)
+    table = model.spark.read.parquet(path)
+    table.createOrReplaceTempView(name)
     if name == "fct_reviews":
         # Focal jobs read the stored fact too, instead of relabelling.
-        model.use("focal_fct_reviews", stored)
-    return model.use(name, stored)
+        model.use("focal_fct_reviews", table)
+    return model.use(name, table)
 
 
 def _counts(tables: dict[str, tuple[DataFrame, bool]], name_col: str, with_stored: bool) -> DataFrame:
@@ -71,6 +71,22 @@ def build_review_marts(model: ReviewModel, root: str) -> DataFrame:
     return _counts(built, "table_name", True)
 
 
+def open_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The star and marts stored under ``root``, registered by name in this session."""
+    tables = {name: spark.read.parquet(os.path.join(root, name)) for name in STAR + MARTS}
+    for name, table in tables.items():
+        table.createOrReplaceTempView(name)
+    return tables
+
+
+def refresh_review_marts(model: ReviewModel, root: str) -> DataFrame:
+    """Replace the build under ``root`` by a new one and report how the themes moved."""
+    # The stored summary is about to be overwritten, so a copy of its few rows is kept.
+    previous = stored(model.spark.read.parquet(os.path.join(root, "whitespace_summary")), "previous-summary")
+    build_review_marts(model, root)
+    return insights.theme_movement(previous, open_tables(model.spark, root)["whitespace_summary"])
+
+
 def refresh_dashboard(model: ReviewModel, root: str) -> DataFrame:
     """One build of the star and marts, then every dashboard dataset derived
     from the stored marts and stored as its own table; returns row counts."""

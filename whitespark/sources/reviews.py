@@ -8,6 +8,9 @@ every later job reads the Parquet table.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -93,12 +96,21 @@ def ingest_reviews(spark: SparkSession, csv_paths: str | list[str], target: str,
     return load_raw(conform_raw(read_reviews_csv(spark, csv_paths), config), target)
 
 
-def write_reviews_csv(df: DataFrame, path: str, files: int = 1) -> None:
+def load_exports(spark: SparkSession, exports: dict[str, str], target: str, config: AnalysisConfig = DEFAULT) -> DataFrame:
+    """Replace the raw review table from several exports, whose headers may differ.
+
+    ``exports`` maps the name of each to its path; the name stands in the column ``export``."""
+    parts = [conform_raw(read_reviews_csv(spark, path), config).select(F.lit(name).alias("export"), *REVIEW_COLUMNS)
+             for name, path in exports.items()]
+    return load_raw(reduce(DataFrame.unionByName, parts), target)
+
+
+def write_reviews_csv(df: DataFrame, path: str, files: int = 1, columns: Sequence[str] = REVIEW_COLUMNS) -> None:
     """Write review rows as header CSV files that ``read_reviews_csv`` reads back
     unchanged: every field quoted, quotes escaped by doubling, NULL and empty
     both written as an empty field."""
     (
-        df.select(*REVIEW_COLUMNS)
+        df.select(*columns)
         .repartition(files)
         .write.mode("overwrite")
         .option("header", True)
