@@ -75,16 +75,38 @@ def test_seeds_tolerate_two_replaced_words():
         assert any(not {at + offset for offset in mask} & set(replaced) for mask in decontamination.MASKS for at in range(13 - max(mask)))
 
 
+def most_equal(equal):
+    """By brute force, the most equal words of a stretch with at most one in five replaced."""
+    stretches = (equal[i:j] for i in range(len(equal)) for j in range(i + 1, len(equal) + 1))
+    return max((sum(s) for s in stretches if 5 * sum(s) >= 4 * len(s)), default=0)
+
+
+def test_overlaps_with_replaced_words_equal_brute_force():
+    random = np.random.default_rng(11)
+    for size in range(14, 26):
+        item = [f"item{i}" for i in range(size)]
+        patterns = [c for n in (1, 2) for c in itertools.combinations(range(size), n)]
+        patterns += [random.choice(size, int(random.integers(3, 7)), replace=False).tolist() for _ in range(300)]
+        texts, expected = [], []
+        for replaced in patterns:
+            matched = most_equal([i not in replaced for i in range(size)])
+            texts.append(" ".join(["before", *("other" if i in replaced else word for i, word in enumerate(item)), "after"]))
+            expected.append([matched] if matched >= 13 else [])
+        benchmark = decontamination.Benchmark([7], [" ".join(item)])
+        got = benchmark.leaks(pa.array(texts), benchmark.sieve()).to_pylist()
+        assert [[leak["matched"] for leak in leaks] for leaks in got] == expected
+
+
 def test_benchmark_leaks(spark, monkeypatch):
     random = np.random.default_rng(6)
     items = [text(random, n) for n in (30, 13, 10, 5)]
     words = items[0].split()
-    words[4], words[15], words[22] = "other", "words", "here"  # the first four words earn just what the fifth costs
+    words[4], words[15], words[22] = "other", "words", "here"  # 27 of 30 words are equal
     rows = [(1, f"É {items[0].upper()}. end"), (2, f"{text(random, 50)} {' '.join(words)} x"), (3, " ".join(items[0].split()[:12])), (4, items[2]),
             (5, items[2][:-4]), (6, None), (7, ""), (None, f"{items[1]} {items[0]}"), (8, items[3]), (9, text(random, 4000))]
     table = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, leaks string")
     benchmark = spark.createDataFrame([*enumerate(items), (9, None), (None, "")], "item_id long, text string")
-    expected = {1: [(0, 30)], 2: [(0, 23)], 3: [], 4: [(2, 10)], 5: [], 6: [], 7: [], None: [(0, 30), (1, 13)], 8: [], 9: []}
+    expected = {1: [(0, 30)], 2: [(0, 27)], 3: [], 4: [(2, 10)], 5: [], 6: [], 7: [], None: [(0, 30), (1, 13)], 8: [], 9: []}
     for size in (20_000_000, 60):  # the small size searches the benchmark in several parts
         monkeypatch.setattr(decontamination, "PART_CHARS", size)
         got = decontamination.with_leaks(table, benchmark).collect()

@@ -1,6 +1,6 @@
 """Benchmark passages in training documents, found in spite of replaced words.
 
-Seeds hash six of nine neighbouring words and ignore the other three.  Where a
+Seeds hash five of eight neighbouring words and ignore the other three.  Where a
 seed of a document equals one of a benchmark item, both texts are laid side by
 side and compared word by word around it.
 """
@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from whitespark.llm.common import annotated, lists, read_documents
 from whitespark.llm.words import shingles, text_bytes, text_words
 
-# Word offsets that count in each seed.  Any 13 words with at most two replaced hold a seed of one of the masks.
-MASKS = ((0, 1, 5, 6, 7, 8), (0, 1, 2, 4, 5, 8))
+# Word offsets that count in each seed.  Any stretch with 13 equal words and at most one in five replaced holds a seed of one of the masks.
+MASKS = ((0, 1, 3, 4, 7), (0, 4, 5, 6, 7))
 # Fewest equal words of an overlap; a shorter item must occur whole.
 LEAST_WORDS = 13
 # At least four of five words are equal: a replaced word costs what four equal ones earn.
@@ -32,6 +32,22 @@ LEAK = pa.struct([("item_id", pa.int64()), ("start", pa.int64()), ("end", pa.int
 LEAKS = "array<struct<item_id: long, start: long, end: long, matched: int, item_words: int>>"
 
 
+def widest_overlap(equal: np.ndarray) -> tuple[int, int, int]:
+    """Of the stretches with at most one in five words replaced, the one with the most equal words.
+
+    ``equal`` tells which words are.  Returns their number and where the stretch begins and
+    ends; it begins and ends with an equal word.
+    """
+    total = np.append(0, np.cumsum(np.where(equal, 1, MISMATCH)))
+    # A stretch from each place goes on to the last place where the total is no lower.
+    highest_from = np.maximum.accumulate(total[::-1])
+    stop = len(equal) - np.searchsorted(highest_from, total)
+    count = np.append(0, np.cumsum(equal))
+    begin = int(np.argmax(count[stop] - count))
+    places = begin + np.flatnonzero(equal[begin : stop[begin]])
+    return (len(places), int(places[0]), int(places[-1]) + 1) if len(places) else (0, 0, 0)
+
+
 class Benchmark:
     """Words and seeds of benchmark items."""
 
@@ -78,11 +94,9 @@ class Benchmark:
                 a = max(own.start, (text_ends[text - 1] if text else 0) - shift)
                 b = min(own.stop, text_ends[text] - shift)
                 equal = self.words[a:b] == words[a + shift : b + shift]
-                total = np.concatenate([[0], np.cumsum(np.where(equal, 1, MISMATCH))])
-                gain = total - np.minimum.accumulate(total)
-                stop = int(np.argmax(gain))
-                begin = int(np.flatnonzero(total[: stop + 1] == total[: stop + 1].min())[-1])
-                best = max(best, (int(equal[begin:stop].sum()), a + shift + begin, a + shift + stop))
+                if np.count_nonzero(equal) >= least:
+                    matched, begin, stop = widest_overlap(equal)
+                    best = max(best, (matched, a + shift + begin, a + shift + stop))
             if best[0] >= least:
                 begin = ends[text]
                 start, end = (len(data[begin:x].tobytes().decode()) for x in (first[best[1]], last[best[2] - 1]))
@@ -97,7 +111,7 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     by side, a stretch has at least 13 equal words (all words of a shorter item) and no more
     than one in five replaced.  The list has one entry for each such item: the characters
     ``start`` to ``end`` of the longest stretch, its equal words and the item's length.
-    Items of fewer than nine words have no seed and are never found.  Null and empty texts
+    Items of fewer than eight words have no seed and are never found.  Null and empty texts
     repeat nothing.  The benchmark is searched for in parts of a bounded size.
     """
     chars = benchmark.agg(F.sum(F.length("text"))).first()[0] or 0
