@@ -66,3 +66,15 @@ def test_texts_lose_their_repeated_lines(spark):
             expected[i] = text if text is None else "\n".join(kept)
     got = line_dedup.without_repeated_lines(table)
     assert got.columns == table.columns and {r.doc_id: r.text for r in got.collect()} == expected
+
+
+def test_documents_with_equal_ids_or_none_keep_their_own_lines(spark):
+    rows = [(None, "first own line\nthe common line\nalpha"), (None, "second own line\nbeta\nthe common line"), (None, "third own line\ngamma\ndelta"),
+            (7, "same place\nepsilon"), (7, "same place\nzeta"), (7, "same place\ntheta"), (8, "eta\nthe common line"), (None, None), (None, "")]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = [r.text for r in line_dedup.without_repeated_lines(table).collect()]
+    words = sorted(line for text in got for line in (text or "").split("\n") if line)
+    assert words == sorted({line for _, text in rows for line in (text or "").split("\n") if line})
+    assert len(got) == len(rows) and got.count(None) == got.count("") == 1
+    repeated = line_dedup.repeated_lines(table).collect()
+    assert sorted((-1 if r.doc_id is None else r.doc_id, r.first_doc_id) for r in repeated) == [(-1, None), (7, 7), (7, 7), (8, None)]

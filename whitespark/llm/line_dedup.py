@@ -150,7 +150,9 @@ def _compare(table: pa.Table, starts: np.ndarray) -> Iterator[pa.RecordBatch]:
     group = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, n)))
     ends = np.append(starts[1:], n)[group]
     side, crossing = table["side"].to_numpy(), table["low"].to_numpy() != table["high"].to_numpy()
-    doc, line, line_id = (table[c].to_numpy() for c in ("doc", "line", "line_id"))
+    doc, copy, line, line_id = (table[c].to_numpy() for c in ("doc", "copy", "line", "line_id"))
+    rank = np.empty(n, np.int64)
+    rank[np.lexsort((line, copy, doc))] = np.arange(n)
     lists = table["shingles"].combine_chunks()
     offsets = lists.offsets.to_numpy().astype(np.int64)
     offsets, values = offsets - offsets[0], lists.flatten().to_numpy()
@@ -178,15 +180,28 @@ def _compare(table: pa.Table, starts: np.ndarray) -> Iterator[pa.RecordBatch]:
         shared = np.bincount(own, keys[np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)] == wanted, len(a))
         match = shared >= SIMILARITY * (size[a] + size[b] - shared) - 1e-9
         a, b = a[match], b[match]
-        earlier = (doc[a] < doc[b]) | ((doc[a] == doc[b]) & (line[a] < line[b]))
-        same = (doc[a] == doc[b]) & (line[a] == line[b])
-        first, second = np.where(earlier, a, b)[~same], np.where(earlier, b, a)[~same]
-        order = np.lexsort((line[first], doc[first], line_id[second]))
+        earlier = rank[a] < rank[b]
+        first, second = np.where(earlier, a, b), np.where(earlier, b, a)
+        order = np.lexsort((rank[first], line_id[second]))
         first, second = first[order], second[order]
         new = np.ones(len(second), bool)
         new[1:] = line_id[second[1:]] != line_id[second[:-1]]
         first, second = first[new], second[new]
-        yield pa.RecordBatch.from_arrays([pa.array(line_id[second]), pa.array(doc[first]), pa.array(line[first])], ["line_id", "doc", "line"])
+        yield pa.RecordBatch.from_arrays([pa.array(line_id[second]), pa.array(doc[first]), pa.array(copy[first]), pa.array(line[first])], ["line_id", "doc", "copy", "line"])
+
+
+def _told_apart(docs: DataFrame) -> DataFrame:
+    """``docs`` plus ``__doc``, the id with a number for null, and ``__copy``, which tells rows of one id apart.
+
+    Rows that share an id, or have none, are stored: read again, they keep their numbers.
+    """
+    docs = docs.withColumn("__doc", F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))))
+    shared = stored(docs.groupBy("__doc").count().where("count > 1").select("__doc"), "shared-ids")
+    single = docs.withColumn("__copy", F.lit(0).cast("long"))
+    if shared.isEmpty():
+        return single
+    copies = docs.join(shared, "__doc", "left_semi").withColumn("__copy", F.monotonically_increasing_id())
+    return single.join(shared, "__doc", "left_anti").unionByName(stored(copies, "shared-id-rows"))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -196,11 +211,18 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     first_line.  Lines are in the order of doc_id, null first, then of their number.  Words
     are runs of letters and digits, in any case; lines with fewer than five words match
     equal ones only, and lines without words match nothing.  A line counts as repeated even
-    if the line that it matches is repeated itself.  Rows with equal ids share their places,
-    and lines at one place do not repeat each other.
+    if the line that it matches is repeated itself.  Rows with equal ids are documents of
+    their own, one after the other.
     """
+    named = lambda c: F.when(c != -(1 << 63), c)
+    found = _repeated(_told_apart(docs))
+    return found.select(named(F.col("doc")).alias("doc_id"), "line", named(F.col("earlier.doc")).alias("first_doc_id"), F.col("earlier.line").alias("first_line"))
+
+
+def _repeated(docs: DataFrame) -> DataFrame:
+    """Repeated lines of documents that are told apart: doc, copy, line and the ``earlier`` place."""
     spark = docs.sparkSession
-    docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("doc"), F.col("text").cast("string").alias("text"))
+    docs = docs.select(F.col("__doc").alias("doc"), F.col("__copy").alias("copy"), F.col("text").cast("string").alias("text"))
     rarity = spark.sparkContext.broadcast(np.floor(np.log2(_shingle_counts(docs) + 1)).astype(np.uint64))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -208,7 +230,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for at in range(0, len(batch), ROWS):
                 some = batch.slice(at, ROWS)
-                lines = Lines(some.column(1))
+                lines = Lines(some.column(2))
                 found, size = _ordered(lines, rarity.value)
                 used = np.flatnonzero(size)
                 size = size[used]
@@ -219,11 +241,11 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
                 first[np.unique(line_id, return_index=True)[1]] = True
                 kept = np.where(first, size - np.ceil(SIMILARITY * size - 1e-9).astype(np.int64) + 1, 0)
                 yield pa.RecordBatch.from_arrays(
-                    [some.column(0).take(pa.array(lines.row[used])), pa.array(lines.number[used]), pa.array(line_id), _pack(found, ends, kept)],
-                    ["doc", "line", "line_id", "tokens"])
+                    [*(some.column(i).take(pa.array(lines.row[used])) for i in (0, 1)), pa.array(lines.number[used]), pa.array(line_id), _pack(found, ends, kept)],
+                    ["doc", "copy", "line", "line_id", "tokens"])
 
-    lines = stored(docs.mapInArrow(describe, "doc long, line long, line_id long, tokens array<long>"), "lines")
-    sets = lines.groupBy("line_id").agg(F.min(F.struct("doc", "line")).alias("first"), F.count("*").alias("n"))
+    lines = stored(docs.mapInArrow(describe, "doc long, copy long, line long, line_id long, tokens array<long>"), "lines")
+    sets = lines.groupBy("line_id").agg(F.min(F.struct("doc", "copy", "line")).alias("first"), F.count("*").alias("n"))
 
     def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Distinct rows whose token has another line; rows are sorted."""
@@ -268,16 +290,14 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(line_id[used]), _pack(found, np.cumsum(size[used]), size[used])], ["line_id", "shingles"])
 
     texts = docs.select("text").mapInArrow(read_again, "line_id long, shingles array<long>").groupBy("line_id").agg(F.first("shingles").alias("shingles"))
-    tiled = in_tiles(postings, ["token"], F.col("line_id"), TILE).join(texts.join(sets, "line_id").select("line_id", "first.doc", "first.line", "shingles"), "line_id")
+    tiled = in_tiles(postings, ["token"], F.col("line_id"), TILE).join(texts.join(sets, "line_id").select("line_id", "first.doc", "first.copy", "first.line", "shingles"), "line_id")
     tiled = tiled.repartition("token", "low", "high").sortWithinPartitions("token", "low", "high")
-    matches = tiled.mapInArrow(_matches, "line_id long, doc long, line long").groupBy("line_id").agg(F.min(F.struct("doc", "line")).alias("match"))
+    matches = tiled.mapInArrow(_matches, "line_id long, doc long, copy long, line long").groupBy("line_id").agg(F.min(F.struct("doc", "copy", "line")).alias("match"))
 
     repeated = sets.join(matches, "line_id", "left").where("n > 1 or match is not null")
-    place = F.struct("doc", "line")
-    found = lines.select("line_id", "doc", "line").join(repeated, "line_id").where((place != F.col("first")) | F.col("match").isNotNull())
-    found = found.select("doc", "line", F.coalesce("match", "first").alias("earlier"))
-    named = lambda c: F.when(c != -(1 << 63), c)
-    return found.select(named(F.col("doc")).alias("doc_id"), "line", named(F.col("earlier.doc")).alias("first_doc_id"), F.col("earlier.line").alias("first_line"))
+    place = F.struct("doc", "copy", "line")
+    found = lines.select("line_id", "doc", "copy", "line").join(repeated, "line_id").where((place != F.col("first")) | F.col("match").isNotNull())
+    return found.select("doc", "copy", "line", F.coalesce("match", "first").alias("earlier"))
 
 
 def _bits(ids: DataFrame) -> np.ndarray:
@@ -312,9 +332,9 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     Texts without such lines stay as they are, null ones included.  A document that had
     words and has none left holds nothing that is not elsewhere, and goes.
     """
-    key = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63)))
-    removed = repeated_lines(docs).groupBy(key.alias("__doc")).agg(F.collect_set("line").alias("__lines"))
-    joined = docs.withColumn("__doc", key).join(removed, "__doc", "left")
+    told_apart = _told_apart(docs)
+    removed = _repeated(told_apart).groupBy(F.col("doc").alias("__doc"), F.col("copy").alias("__copy")).agg(F.collect_set("line").alias("__lines"))
+    joined = told_apart.join(removed, ["__doc", "__copy"], "left")
     left = F.filter(F.split("text", "\n", -1), lambda _, i: ~F.array_contains("__lines", i.cast("long")))
     joined = joined.withColumn("text", F.when(F.col("__lines").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")))
     has_words = F.col("text").rlike(r"[0-9A-Za-z\x{80}-\x{10FFFF}]")
