@@ -78,3 +78,29 @@ def test_documents_with_equal_ids_or_none_keep_their_own_lines(spark):
     assert len(got) == len(rows) and got.count(None) == got.count("") == 1
     repeated = line_dedup.repeated_lines(table).collect()
     assert sorted((-1 if r.doc_id is None else r.doc_id, r.first_doc_id) for r in repeated) == [(-1, None), (7, 7), (7, 7), (8, None)]
+
+
+def test_classes_and_links_equal_brute_force(spark, monkeypatch):
+    words = [f"v{i}" for i in range(46)]
+    # The first two of these lines do not match each other; the third matches both.
+    chain = [(100, " ".join(words[:40])), (101, " ".join(words[6:])), (102, " ".join(words[3:43]))]
+    docs = [*made_up_docs(), *chain]
+    places = {(-1 if i is None else i, n): tuple(re.findall(r"[^\W_]+", line.lower())) for i, text in docs for n, line in enumerate((text or "").split("\n"))}
+    sets = {text: shingle_set(" ".join(text)) for text in places.values() if text}
+    linked = {a: {b for b in sets if b != a and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])} for a in sets}
+    classes = {}
+    for text in sets:
+        reached, ahead = {text}, [text]
+        while ahead:
+            ahead = [b for a in ahead for b in linked[a] if b not in reached and not reached.add(b)]
+        classes[text] = frozenset(reached)
+    expected = {p: (len(linked[t]), {q for q, u in places.items() if u in classes[t]}) for p, t in places.items() if t}
+    expected = {p: found for p, found in expected.items() if len(found[1]) > 1}
+    assert [expected[i, 0][0] for i in (100, 101, 102)] == [1, 1, 2]
+    for tile in (512, 5):
+        monkeypatch.setattr(line_dedup, "TILE", tile)
+        got = line_dedup.matching_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+        members = {}
+        for r in got:
+            members.setdefault(r.class_id, set()).add((-1 if r.doc_id is None else r.doc_id, r.line))
+        assert {(-1 if r.doc_id is None else r.doc_id, r.line): (r.links, members[r.class_id]) for r in got} == expected

@@ -4,7 +4,8 @@ A line is the set of its five-word shingles.  Two lines match if their sets have
 Jaccard similarity of at least 0.8, found by an exact set-similarity join: with
 shingles ordered from rare to common, matching lines share one among the first
 fifth of their shingles, at places that leave enough shingles to share, and have
-similar sizes.  Only such pairs are compared in full.
+similar sizes.  Only such pairs are compared in full, each where its first shared
+shingle is looked at, so that every link between two texts counts once.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from whitespark.llm.common import in_tiles, read_documents, stored
+from whitespark.llm.components import component_roots, local_roots
 from whitespark.llm.words import mix, shingles, text_words
 
 SHINGLE = 5
@@ -31,6 +33,9 @@ ROWS = 1024
 # Pairs compared at a time.
 PAIRS = 1 << 16
 
+# Links of a text within some groups, the smallest text that they lead to, and the place of its earliest earlier match.
+LINKS = "line_id long, links long, root long, doc long, copy long, line long"
+
 
 class Lines:
     """Lines of a string column: the row and number of each, and its words."""
@@ -127,7 +132,7 @@ def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | No
 
 
 def _matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each distinct line, the earliest earlier one that matches it, within groups that share a shingle."""
+    """Links of distinct lines within groups that share a shingle, as rows of ``LINKS``."""
     waiting: list[pa.RecordBatch] = []
     for batch in _with_end(batches):
         waiting += [batch] if batch is not None else []
@@ -151,8 +156,11 @@ def _compare(table: pa.Table, starts: np.ndarray) -> Iterator[pa.RecordBatch]:
     ends = np.append(starts[1:], n)[group]
     side, crossing = table["side"].to_numpy(), table["low"].to_numpy() != table["high"].to_numpy()
     doc, copy, line, line_id = (table[c].to_numpy() for c in ("doc", "copy", "line", "line_id"))
+    by_rank = np.lexsort((line, copy, doc))
     rank = np.empty(n, np.int64)
-    rank[np.lexsort((line, copy, doc))] = np.arange(n)
+    rank[by_rank] = np.arange(n)
+    texts, text = np.unique(line_id, return_inverse=True)
+    links, match, roots = np.zeros(len(texts), np.int64), np.full(len(texts), n), np.arange(len(texts))
     lists = table["shingles"].combine_chunks()
     offsets = lists.offsets.to_numpy().astype(np.int64)
     offsets, values = offsets - offsets[0], lists.flatten().to_numpy()
@@ -175,19 +183,24 @@ def _compare(table: pa.Table, starts: np.ndarray) -> Iterator[pa.RecordBatch]:
         near &= (~crossing[a] | (side[a] != side[b])) & (line_id[a] != line_id[b])
         a, b = a[near], b[near]
         own = np.repeat(np.arange(len(a)), size[a])
-        each = shingle[np.repeat(offsets[a] - np.cumsum(size[a]) + size[a], size[a]) + np.arange(int(size[a].sum()))]
-        wanted = b[own] * distinct + each
-        shared = np.bincount(own, keys[np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)] == wanted, len(a))
-        match = shared >= SIMILARITY * (size[a] + size[b] - shared) - 1e-9
-        a, b = a[match], b[match]
+        step = np.arange(len(own)) - np.repeat(np.cumsum(size[a]) - size[a], size[a])
+        wanted = b[own] * distinct + shingle[offsets[a][own] + step]
+        common = keys[np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)] == wanted
+        shared = np.bincount(own, common, len(a))
+        # A pair with an earlier shingle in common counts in the group of that one.
+        counts = np.bincount(own, common & (step < place[a][own]), len(a)) == 0
+        counts &= shared >= SIMILARITY * (size[a] + size[b] - shared) - 1e-9
+        a, b = a[counts], b[counts]
         earlier = rank[a] < rank[b]
         first, second = np.where(earlier, a, b), np.where(earlier, b, a)
-        order = np.lexsort((rank[first], line_id[second]))
-        first, second = first[order], second[order]
-        new = np.ones(len(second), bool)
-        new[1:] = line_id[second[1:]] != line_id[second[:-1]]
-        first, second = first[new], second[new]
-        yield pa.RecordBatch.from_arrays([pa.array(line_id[second]), pa.array(doc[first]), pa.array(copy[first]), pa.array(line[first])], ["line_id", "doc", "copy", "line"])
+        np.minimum.at(match, text[second], rank[first])
+        links += np.bincount(text[np.append(a, b)], minlength=len(texts))
+        roots = local_roots(text[a], text[b], roots)
+    found = np.flatnonzero(links)
+    at, unmatched = by_rank[np.minimum(match[found], n - 1)], match[found] == n
+    places = [pa.array(c[at], mask=unmatched) for c in (doc, copy, line)]
+    yield pa.RecordBatch.from_arrays([pa.array(texts[found]), pa.array(links[found]), pa.array(texts[roots[found]]), *places],
+                                     ["line_id", "links", "root", "doc", "copy", "line"])
 
 
 def _told_apart(docs: DataFrame) -> DataFrame:
@@ -204,23 +217,51 @@ def _told_apart(docs: DataFrame) -> DataFrame:
     return single.join(shared, "__doc", "left_anti").unionByName(stored(copies, "shared-id-rows"))
 
 
-def repeated_lines(docs: DataFrame) -> DataFrame:
-    """Lines of ``docs`` (doc_id, text) that match an earlier one.
-
-    Returns doc_id, line (from 0) and the earliest line that it matches: first_doc_id and
-    first_line.  Lines are in the order of doc_id, null first, then of their number.  Words
-    are runs of letters and digits, in any case; lines with fewer than five words match
-    equal ones only, and lines without words match nothing.  A line counts as repeated even
-    if the line that it matches is repeated itself.  Rows with equal ids are documents of
-    their own, one after the other.
+def matching_lines(docs: DataFrame) -> DataFrame:
+    """Lines of ``docs`` (doc_id, text) that match another one, with their classes.
+
+    Returns doc_id, line (from 0) and
+    - text_id: equal for lines with the same words in the same order,
+    - links: how many other texts match this one,
+    - class_id: equal for lines that a chain of matches connects,
+    - first_doc_id and first_line: the earliest line that matches this one, if it is earlier.
+
+    Lines are in the order of doc_id, null first, then of their number.  Words are runs of
+    letters and digits, in any case; lines with fewer than five words match equal ones only,
+    and lines without words match nothing.  Rows with equal ids are documents of their own,
+    one after the other.
     """
+    lines, sets, links = _linked(_told_apart(docs))
+    links = stored(links, "line-links")
+    roots = component_roots(links.select(F.col("line_id").alias("a"), F.col("root").alias("b"))).select(F.col("node").alias("line_id"), "root")
+    texts = _texts(sets, links).join(roots, "line_id", "left").withColumn("class_id", F.coalesce("root", "line_id"))
     named = lambda c: F.when(c != -(1 << 63), c)
-    found = _repeated(_told_apart(docs))
-    return found.select(named(F.col("doc")).alias("doc_id"), "line", named(F.col("earlier.doc")).alias("first_doc_id"), F.col("earlier.line").alias("first_line"))
+    return _places(lines, texts).select(
+        named(F.col("doc")).alias("doc_id"), "line", F.col("line_id").alias("text_id"), "links", "class_id",
+        named(F.col("earlier.doc")).alias("first_doc_id"), F.col("earlier.line").alias("first_line"))
+
+
+def repeated_lines(docs: DataFrame) -> DataFrame:
+    """The ``matching_lines`` that match an earlier one, even if that one is repeated itself."""
+    return matching_lines(docs).where("first_line is not null")
 
 
-def _repeated(docs: DataFrame) -> DataFrame:
-    """Repeated lines of documents that are told apart: doc, copy, line and the ``earlier`` place."""
+def _texts(sets: DataFrame, links: DataFrame) -> DataFrame:
+    """Texts that have copies or links, with the number of links and the earliest earlier match."""
+    match = F.min(F.when(F.col("line").isNotNull(), F.struct("doc", "copy", "line"))).alias("match")
+    linked = links.groupBy("line_id").agg(F.sum("links").alias("links"), match)
+    return sets.join(linked, "line_id", "left").where("n > 1 or links is not null").withColumn("links", F.coalesce("links", F.lit(0).cast("long")))
+
+
+def _places(lines: DataFrame, texts: DataFrame) -> DataFrame:
+    """All lines with one of ``texts`` and the ``earlier`` place that each repeats, if any."""
+    place = F.struct("doc", "copy", "line")
+    found = lines.select("line_id", "doc", "copy", "line").join(texts, "line_id")
+    return found.withColumn("earlier", F.coalesce("match", F.when(place != F.col("first"), F.col("first"))))
+
+
+def _linked(docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Lines of documents that are told apart, their distinct texts, and the links between those."""
     spark = docs.sparkSession
     docs = docs.select(F.col("__doc").alias("doc"), F.col("__copy").alias("copy"), F.col("text").cast("string").alias("text"))
     rarity = spark.sparkContext.broadcast(np.floor(np.log2(_shingle_counts(docs) + 1)).astype(np.uint64))
@@ -263,16 +304,19 @@ def _repeated(docs: DataFrame) -> DataFrame:
             if rest is not None and rest_paired:
                 paired[0] = True
             kept = np.flatnonzero(paired[:last])
-            yield pa.RecordBatch.from_arrays([pa.array(token[kept]), pa.array(line_id[kept])], ["token", "line_id"])
+            rare = rarity.value[_counter(token[kept].view(np.uint64))].astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(token[kept]), pa.array(line_id[kept]), pa.array(rare)], ["token", "line_id", "rare"])
             if batch is None:
                 return
             rest, rest_paired = pa.RecordBatch.from_arrays([pa.array(token[last:]), pa.array(line_id[last:])], ["token", "line_id"]), bool(paired[last])
 
     postings = lines.select("line_id", F.explode("tokens").alias("token")).select("token", "line_id")
-    postings = stored(postings.repartition("token").sortWithinPartitions("token", "line_id").mapInArrow(shared, "token long, line_id long"), "line-tokens")
-    # Near copies share many tokens; of tokens with the same lines, one is enough.
-    groups = postings.groupBy("token").agg(F.count("*").alias("n"), F.sum(F.xxhash64("line_id").cast("decimal(38,0)")).alias("members"))
-    postings = stored(postings.join(groups.groupBy("n", "members").agg(F.min("token").alias("token")).select("token"), "token"), "line-tokens")
+    postings = stored(postings.repartition("token").sortWithinPartitions("token", "line_id").mapInArrow(shared, "token long, line_id long, rare long"), "line-tokens")
+    # Near copies share many tokens; of tokens with the same lines, the first in the order of shingles is enough.
+    groups = postings.groupBy("token", "rare").agg(F.count("*").alias("n"), F.sum(F.xxhash64("line_id").cast("decimal(38,0)")).alias("members"))
+    unsigned = F.col("token").bitwiseXOR(F.lit(-(1 << 63)))
+    firsts = groups.groupBy("n", "members").agg(F.min(F.struct("rare", unsigned.alias("unsigned"), "token")).alias("least")).select("least.token")
+    postings = stored(postings.select("token", "line_id").join(firsts, "token"), "line-tokens")
 
     wanted = spark.sparkContext.broadcast(_bits(postings.select("line_id").distinct()))
 
@@ -292,12 +336,7 @@ def _repeated(docs: DataFrame) -> DataFrame:
     texts = docs.select("text").mapInArrow(read_again, "line_id long, shingles array<long>").groupBy("line_id").agg(F.first("shingles").alias("shingles"))
     tiled = in_tiles(postings, ["token"], F.col("line_id"), TILE).join(texts.join(sets, "line_id").select("line_id", "first.doc", "first.copy", "first.line", "shingles"), "line_id")
     tiled = tiled.repartition("token", "low", "high").sortWithinPartitions("token", "low", "high")
-    matches = tiled.mapInArrow(_matches, "line_id long, doc long, copy long, line long").groupBy("line_id").agg(F.min(F.struct("doc", "copy", "line")).alias("match"))
-
-    repeated = sets.join(matches, "line_id", "left").where("n > 1 or match is not null")
-    place = F.struct("doc", "copy", "line")
-    found = lines.select("line_id", "doc", "copy", "line").join(repeated, "line_id").where((place != F.col("first")) | F.col("match").isNotNull())
-    return found.select("doc", "copy", "line", F.coalesce("match", "first").alias("earlier"))
+    return lines, sets, tiled.mapInArrow(_matches, LINKS)
 
 
 def _bits(ids: DataFrame) -> np.ndarray:
@@ -333,7 +372,9 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     words and has none left holds nothing that is not elsewhere, and goes.
     """
     told_apart = _told_apart(docs)
-    removed = _repeated(told_apart).groupBy(F.col("doc").alias("__doc"), F.col("copy").alias("__copy")).agg(F.collect_set("line").alias("__lines"))
+    lines, sets, links = _linked(told_apart)
+    repeated = _places(lines, _texts(sets, links)).where("earlier is not null")
+    removed = repeated.groupBy(F.col("doc").alias("__doc"), F.col("copy").alias("__copy")).agg(F.collect_set("line").alias("__lines"))
     joined = told_apart.join(removed, ["__doc", "__copy"], "left")
     left = F.filter(F.split("text", "\n", -1), lambda _, i: ~F.array_contains("__lines", i.cast("long")))
     joined = joined.withColumn("text", F.when(F.col("__lines").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")))
@@ -341,6 +382,6 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     return joined.where(F.col("__lines").isNull() | has_words).select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
-def repeated_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line of the documents that repeats an earlier one."""
-    return repeated_lines(read_documents(spark, data_dir))
+def matching_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of the documents that matches another one, with its class."""
+    return matching_lines(read_documents(spark, data_dir))
