@@ -54,6 +54,13 @@ def test_license_notices(spark):
     assert found == {1: [("Apache-2.0", 0, notice[:-1])] * 2, 2: [("MIT", 1, changed[:-1])], 3: [], 4: [], 5: [], None: [("MIT", 0, "Released under the MIT License")]}
 
 
+def test_each_notice_line_is_found():
+    lines = {"Apache-2.0": "Licensed under the Apache License, Version 2.0.", "MIT": "Released under the MIT License.", "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
+             "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.", "All-Rights-Reserved": "All rights reserved."}
+    got = licenses.Templates(licenses.TEMPLATES).notices(pa.array([f"Some text.\n{line}" for line in lines.values()])).to_pylist()
+    assert [[n["license"] for n in notices] for notices in got] == [[name] for name in lines]
+
+
 def longest_common(a, b):
     row = [0] * (len(b) + 1)
     for x in a:

@@ -58,6 +58,8 @@ TEMPLATES = {
         "above copyright notice and this permission notice appear in all copies.",
     ),
     "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
+    # Not a license but the refusal of one.
+    "All-Rights-Reserved": ("All rights reserved.",),
 }
 
 NOTICE = pa.struct([("license", pa.string()), ("template", pa.int32()), ("coverage", pa.float64()), ("start", pa.int64()), ("end", pa.int64())])
