@@ -104,6 +104,13 @@ def test_overlaps_with_replaced_words_equal_brute_force():
         assert [[leak["matched"] for leak in leaks] for leaks in got] == expected
 
 
+def test_short_items_are_found_whole():
+    items = ["one", "one two three four five", "a b c d e f g", "a b c d e f g h"]
+    benchmark = decontamination.Benchmark(list(range(4)), items)
+    got = benchmark.leaks(pa.array(["x One, two three four five. One y", "a b c d e f g h", "one two x three four five", "a b c d e f x", None]), benchmark.sieve()).to_pylist()
+    assert [[(x["item_id"], x["matched"]) for x in leaks] for leaks in got] == [[(0, 1), (1, 5)], [(2, 7), (3, 8)], [(0, 1)], [], []]
+
+
 def test_benchmark_leaks(spark, monkeypatch):
     random = np.random.default_rng(6)
     items = [text(random, n) for n in (30, 13, 10, 5)]
@@ -113,7 +120,7 @@ def test_benchmark_leaks(spark, monkeypatch):
             (5, items[2][:-4]), (6, None), (7, ""), (None, f"{items[1]} {items[0]}"), (8, items[3]), (9, text(random, 4000))]
     table = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, leaks string")
     benchmark = spark.createDataFrame([*enumerate(items), (9, None), (None, "")], "item_id long, text string")
-    expected = {1: [(0, 30)], 2: [(0, 27)], 3: [], 4: [(2, 10)], 5: [], 6: [], 7: [], None: [(0, 30), (1, 13)], 8: [], 9: []}
+    expected = {1: [(0, 30)], 2: [(0, 27)], 3: [], 4: [(2, 10)], 5: [], 6: [], 7: [], None: [(0, 30), (1, 13)], 8: [(3, 5)], 9: []}
     for size in (20_000_000, 60):  # the small size searches the benchmark in several parts
         monkeypatch.setattr(decontamination, "PART_CHARS", size)
         got = decontamination.with_leaks(table, benchmark).collect()

@@ -2,7 +2,8 @@
 
 Seeds hash five of eight neighbouring words and ignore the other three.  Where a
 seed of a document equals one of a benchmark item, both texts are laid side by
-side and compared word by word around it.
+side and compared word by word around it.  Items shorter than a seed have one of
+all their words.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from whitespark.llm.words import shingles, text_bytes, text_words
 
 # Word offsets that count in each seed.  Any stretch with 13 equal words and at most one in five replaced holds a seed of one of the masks.
 MASKS = ((0, 1, 3, 4, 7), (0, 4, 5, 6, 7))
+SPAN = 8
 # Fewest equal words of an overlap; a shorter item must occur whole.
 LEAST_WORDS = 13
 # At least four of five words are equal: a replaced word costs what four equal ones earn.
@@ -54,11 +56,17 @@ class Benchmark:
     def __init__(self, item_ids: list[int], texts: list[str | None]) -> None:
         self.item_ids = item_ids
         self.words, row, _, _ = text_words(pa.array(texts, pa.string()))
-        self.ends = np.cumsum(np.bincount(row, minlength=len(texts)))
+        size = np.bincount(row, minlength=len(texts))
+        self.ends = np.cumsum(size)
+        self.short = (size < SPAN).tolist()
         seeds = []
         for mask in MASKS:
             seed, valid = shingles(self.words, row, mask)
             seeds.append((seed[valid], np.flatnonzero(valid)))
+        self.masks = [*MASKS, *(n for n in range(1, SPAN) if (size == n).any())]
+        for n in self.masks[len(MASKS) :]:
+            places = (self.ends - size)[size == n]
+            seeds.append((shingles(self.words, row, n)[0][places], places))
         self.seeds, self.places = (np.concatenate(part) for part in zip(*seeds))
         order = np.argsort(self.seeds, kind="stable")
         self.seeds, self.places = self.seeds[order], self.places[order]
@@ -73,7 +81,7 @@ class Benchmark:
         """The best overlap of each text with each item, as a list for each text."""
         words, row, first, last = text_words(column)
         pairs = defaultdict(set)
-        for mask in MASKS:
+        for mask in self.masks:
             seed, valid = shingles(words, row, mask)
             at = np.flatnonzero(sieve[(seed & np.uint64(SIEVE - 1)).astype(np.int64)] & valid)
             low, high = (np.searchsorted(self.seeds, seed[at], side) for side in ("left", "right"))
@@ -82,6 +90,8 @@ class Benchmark:
             at = np.repeat(at, number)
             # Equal shifts between text and item are one way of laying them side by side.
             for text, item, shift in np.unique(np.stack([row[at], self.rows[place], at - place]), axis=1).T.tolist():
+                if self.short[item]:
+                    pairs[text, item].clear()  # one occurrence is enough; those of the whole item come last
                 pairs[text, item].add(shift)
         data, ends = text_bytes(column)
         text_ends = np.cumsum(np.bincount(row, minlength=len(column)))
@@ -111,7 +121,7 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     by side, a stretch has at least 13 equal words (all words of a shorter item) and no more
     than one in five replaced.  The list has one entry for each such item: the characters
     ``start`` to ``end`` of the longest stretch, its equal words and the item's length.
-    Items of fewer than eight words have no seed and are never found.  Null and empty texts
+    Even an item of one word counts; ``item_words`` tells such items.  Null and empty texts
     repeat nothing.  The benchmark is searched for in parts of a bounded size.
     """
     chars = benchmark.agg(F.sum(F.length("text"))).first()[0] or 0
