@@ -41,20 +41,21 @@ def read_documents(spark: SparkSession, data_dir: str, *columns: str) -> DataFra
     return spark.read.parquet(f"{data_dir}/documents.parquet").select(*(columns or ("doc_id", "text")))
 
 
-def annotated(docs: DataFrame, name: str, kind: str, annotate: Callable[[pa.Array], pa.Array], rows: int = 1024) -> DataFrame:
-    """Add the column ``name`` of type ``kind``, computed from batches of the column ``text``.
+def annotated(docs: DataFrame, name: str, kind: str, annotate: Callable[[pa.Array], pa.Array], rows: int = 1024,
+              source: str = "text") -> DataFrame:
+    """Add the column ``name`` of type ``kind``, computed from batches of the column ``source``.
 
     All other columns pass through; one that is called like the new column gives way.
     """
     docs = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c.lower() != name.lower()])
     schema = T.StructType([*docs.schema.fields, T.StructField(name, T._parse_datatype_string(kind))])
-    text = [c.lower() for c in docs.columns].index("text")
+    read = [c.lower() for c in docs.columns].index(source)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), rows):
                 some = batch.slice(at, rows)
-                yield pa.RecordBatch.from_arrays([*some.columns, annotate(some.column(text))], schema.names)
+                yield pa.RecordBatch.from_arrays([*some.columns, annotate(some.column(read))], schema.names)
 
     return docs.mapInArrow(add, schema)
 
