@@ -19,7 +19,7 @@ def test_csv_round_trip_and_conforming(spark):
     ]
     df = spark.createDataFrame(rows, REVIEW_SCHEMA)
     root = tempfile.mkdtemp(prefix="ingest-test-")
-    write_reviews_csv(df, os.path.join(root, "csv"), files=2)
+    write_reviews_csv(df.repartition(2), os.path.join(root, "csv"))
     target = os.path.join(root, "raw")
     ingest_reviews(spark, os.path.join(root, "csv"), target)
     got = sorted(ingest_reviews(spark, os.path.join(root, "csv"), target).collect(), key=lambda r: r.author_id)

@@ -9,6 +9,7 @@ from whitespark.functions import matcher
 from whitespark.operators import catalog, evidence, insights
 from whitespark.plans import reviews, warehouse
 from whitespark.plans.model import ReviewModel
+from whitespark.sources.published import open_published
 
 
 @pytest.mark.parametrize("inner", [True, False])
@@ -63,7 +64,7 @@ def test_a_rebuild_replaces_the_stored_marts(spark, sf001, tmp_path):
     warehouse.build_review_marts(ReviewModel(spark, sf001, raw=model.raw.limit(0)), root)
     moved = warehouse.refresh_review_marts(model, root).collect()
     expected = {tuple(r) for r in reviews.whitespace_summary(spark, sf001).collect()}
-    tables = warehouse.open_tables(spark.newSession(), root)
+    tables = open_published(spark.newSession(), root)
     assert {tuple(r) for r in tables["whitespace_summary"].collect()} == expected
     assert len(moved) == len(expected) and all(r.previous_count == 0 and r.previous_rank is None for r in moved)
     assert tables["fct_reviews"].count() == reviews.fct_reviews(spark, sf001).count()

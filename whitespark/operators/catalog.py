@@ -106,43 +106,32 @@ def extract_listings(lines: DataFrame) -> DataFrame:
         F.min(F.when(is_retail | is_brand | is_heading, ln)).over(after).alias("_next_block"),
         F.last(F.when(t.startswith("## "), F.expr("substring(t, 4)")), ignorenulls=True).over(before).alias("category"),
     )
-    retail = feats.where(F.col("_retail") & F.col("_price").isNotNull())
-    alt = F.regexp_extract(F.col("t"), _RETAIL_START, 1)
-    sep = F.locate(" - ", alt)
-    multiplier = F.when(F.col("_count.u") == "K", F.lit(1000)).when(F.col("_count.u") == "M", F.lit(1000000)).otherwise(F.lit(1))
-    count_ok = F.col("_count").isNotNull() & (F.col("_count.ln") < F.col("_price.ln"))
-    review_count = F.when(
-        count_ok, F.round(F.col("_count.v").cast("decimal(30,6)") * multiplier, 0).cast("bigint"))
-    low = _money(F.col("_price.a"))
-    high = F.when(F.col("_price.b") != "", _money(F.col("_price.b"))).otherwise(low)
-    name = F.when(F.col("_sep") > 0, F.expr("substring(_alt, _sep + 3)")).otherwise(F.col("_alt"))
-    retail_rows = retail.select(
-        "slug", "snapshot_date", "category", alt.alias("_alt"), sep.alias("_sep"),
-        low.alias("low_price"), high.alias("high_price"), review_count.alias("review_count"),
-    ).select(
-        "slug", "snapshot_date", F.lit("retailer").alias("layout"),
-        F.when(F.col("_sep") > 0, F.expr("substring(_alt, 1, _sep - 1)")).alias("brand"),
-        F.trim(name).alias("product_name"),
-        "low_price", "high_price", "review_count", "category",
+    retail, price, count, new_price = (F.col(c) for c in ("_retail", "_price", "_count", "_newprice"))
+    in_card = F.col("_next_block").isNull() | (new_price["ln"] < F.col("_next_block"))
+    cards = feats.where((retail & price.isNotNull()) | (F.col("_brand") & new_price.isNotNull() & in_card))
+    multiplier = F.when(count["u"] == "K", F.lit(1000)).when(count["u"] == "M", F.lit(1000000)).otherwise(F.lit(1))
+    review_count = F.round(count["v"].cast("decimal(30,6)") * multiplier, 0).cast("bigint")
+    titled = cards.select(
+        "slug", "snapshot_date", "category", "_retail",
+        F.when(retail, F.regexp_extract(t, _RETAIL_START, 1)).otherwise(F.regexp_extract(t, _BRAND_START, 1)).alias("_title"),
+        _money(F.when(retail, price["a"]).otherwise(new_price["y"])).alias("low_price"),
+        _money(F.when(retail & (price["b"] != ""), price["b"])).alias("_high"),
+        F.when(retail & (count["ln"] < price["ln"]), review_count).alias("review_count"),
+    ).withColumn("_sep", F.when(retail, F.locate(" - ", F.col("_title"))).otherwise(0))
+    split = F.col("_sep") > 0
+    return titled.select(
+        "slug", "snapshot_date", F.when(retail, "retailer").otherwise("brand").alias("layout"),
+        F.when(split, F.expr("substring(_title, 1, _sep - 1)")).alias("brand"),
+        F.trim(F.when(split, F.expr("substring(_title, _sep + 3)")).otherwise(F.col("_title"))).alias("product_name"),
+        "low_price", F.coalesce("_high", "low_price").alias("high_price"), "review_count", "category",
     )
-    brand = feats.where(
-        F.col("_brand") & F.col("_newprice").isNotNull()
-        & (F.col("_next_block").isNull() | (F.col("_newprice.ln") < F.col("_next_block")))
-    )
-    y = _money(F.col("_newprice.y"))
-    brand_rows = brand.select(
-        "slug", "snapshot_date", F.lit("brand").alias("layout"), F.lit(None).cast("string").alias("brand"),
-        F.trim(F.regexp_extract(F.col("t"), _BRAND_START, 1)).alias("product_name"),
-        y.alias("low_price"), y.alias("high_price"), F.lit(None).cast("bigint").alias("review_count"), "category",
-    )
-    return retail_rows.unionByName(brand_rows)
 
 
 def price_ladder(listings: DataFrame) -> DataFrame:
     """Entry price, top price, products and sources per category, from each
     source's latest snapshot that has listings."""
-    latest = listings.groupBy("slug").agg(F.max("snapshot_date").alias("snapshot_date"))
-    current = listings.join(latest, ["slug", "snapshot_date"], "left_semi").where(F.col("category").isNotNull())
+    latest = F.max("snapshot_date").over(Window.partitionBy("slug"))
+    current = listings.withColumn("_latest", latest).where((F.col("snapshot_date") == F.col("_latest")) & F.col("category").isNotNull())
     return current.groupBy("category").agg(
         F.min("low_price").alias("entry_price"),
         F.max("high_price").alias("top_price"),
@@ -228,18 +217,29 @@ def catalog_gaps(summary: DataFrame, catalog: DataFrame, rules: RuleSet, labels:
     return out.withColumn("demand_rank", F.row_number().over(order))
 
 
-def search_evidence(catalog: DataFrame, terms: Sequence[str], k: int = 10) -> DataFrame:
-    """The ``k`` catalog lines matching most of ``terms`` (literal, distinct),
-    ties by source, line number and text, with source and line for citing.
-    A global top-k: each partition keeps its best ``k`` before one merge."""
+def line_index(catalog: DataFrame, terms: Sequence[str]) -> DataFrame:
+    """Inverted index from terms to the catalog lines that hold them (literally, in any case).
+
+    One row per term and line, so a search reads only the lines of its own terms.  A line
+    that was loaded twice stands there twice."""
     distinct = sorted({t.lower() for t in terms if t})
-    score = F.size(term_ids(unicode_lower(F.col("content_text")), [(i, t, False) for i, t in enumerate(distinct)]))
-    scored = catalog.select("source_name", "source_url", "line_number", "content_text", score.alias("score")) \
-        .where(F.col("score") > 0)
+    found = term_ids(unicode_lower(F.col("content_text")), [(i, t, False) for i, t in enumerate(distinct)])
+    numbered = catalog.select("source_name", "source_url", "line_number", "content_text", found.alias("_ids")).where(F.size("_ids") > 0)
+    names = F.array(*map(F.lit, distinct)) if distinct else F.array().cast("array<string>")
+    rows = numbered.withColumn("line_id", F.monotonically_increasing_id()).withColumn("_id", F.explode("_ids"))
+    return rows.select(F.get(names, F.col("_id")).alias("term"), "line_id", "source_name", "source_url", "line_number", "content_text")
+
+
+def search_index(index: DataFrame, terms: Sequence[str], k: int = 10) -> DataFrame:
+    """The ``k`` catalog lines of a ``line_index`` that match most of ``terms`` (distinct, all of
+    them indexed), ties by source, line number and text, with source and line for citing.
+    A global top-k: each partition keeps its best ``k`` before one merge."""
+    line = ["source_name", "source_url", "line_number", "content_text"]
+    wanted = index.where(F.col("term").isin(sorted({t.lower() for t in terms if t})))
+    scored = wanted.groupBy("line_id").agg(F.any_value(F.struct(*line)).alias("_line"), F.count(F.lit(1)).cast("int").alias("score"))
     order = [F.col("score").desc(), F.col("source_name").asc(), F.col("line_number").asc(), F.col("content_text").asc()]
-    top = scored.orderBy(*order).limit(k)
-    return top.select(F.row_number().over(Window.orderBy(*order)).alias("position"),
-                      "source_name", "source_url", "line_number", "content_text", "score")
+    top = scored.select("_line.*", "score").orderBy(*order).limit(k)
+    return top.select(F.row_number().over(Window.orderBy(*order)).alias("position"), *line, "score")
 
 
 def snapshot_price_index(listings: DataFrame) -> DataFrame:

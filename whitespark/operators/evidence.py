@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from whitespark.config import DEFAULT, AnalysisConfig
-from whitespark.functions.matcher import count_of, term_ids
-from whitespark.functions.text import unicode_lower
+from whitespark.functions.matcher import count_of
 from whitespark.operators.marts import focal_scope
+from whitespark.operators.star import found_terms
 from whitespark.sources.rules import RuleSet
 
 
@@ -36,12 +36,11 @@ def browse_theme(evidence: DataFrame, theme: str | None = None, config: Analysis
     ).select("desire_category", "position", "product_name", "rating", "review_text")
 
 
-def quote_score(lowered: Column, category: Column, rules: RuleSet) -> Column:
-    """Distinct quote terms of the row's own theme found literally in the text."""
+def quote_score(found: Column, category: Column, rules: RuleSet) -> Column:
+    """How many distinct quote terms of the row's own theme are among the term ids ``found``."""
     by_theme = rules.quote_ids()
     if not by_theme:
         return F.lit(0)
-    found = term_ids(lowered, rules.matching_spec(("quote",)))
     wanted = F.try_element_at(
         F.create_map(*[x for label in sorted(by_theme)
                        for x in (F.lit(label), F.array(*[F.lit(i) for i in by_theme[label]]))]),
@@ -54,7 +53,7 @@ def _quotable(fct: DataFrame, rules: RuleSet) -> DataFrame:
     rows = focal_scope(fct, desires=True, themed=True).where(F.col("review_text").isNotNull())
     return rows.select(
         "review_id", "desire_category", "rating", "review_text",
-        quote_score(unicode_lower(F.col("review_text")), F.col("desire_category"), rules).alias("score"),
+        quote_score(found_terms(fct, rules), F.col("desire_category"), rules).alias("score"),
     )
 
 

@@ -9,7 +9,7 @@ from whitespark.functions.matcher import any_of, term_ids
 from whitespark.functions.rounding import percent
 from whitespark.functions.text import unicode_lower
 from whitespark.operators.marts import focal_scope
-from whitespark.operators.star import desire_category
+from whitespark.operators.star import desire_category, found_terms
 from whitespark.sources.rules import RuleSet
 
 MATCHED_RULES = ("complaint", "desire", "theme")
@@ -24,8 +24,7 @@ def rule_term_hits(fct: DataFrame, rule_terms: DataFrame, rules: RuleSet) -> Dat
     text for all terms); the ids are exploded and counted with
     map-side aggregation, and the term table is joined afterwards so terms
     matching nothing report 0."""
-    ids = term_ids(unicode_lower(F.col("review_text")), rules.matching_spec(MATCHED_RULES))
-    hits = fct.select(F.explode(ids).alias("term_id"), F.coalesce(F.col("is_focal"), F.lit(False)).alias("_focal")) \
+    hits = fct.select(F.explode(found_terms(fct, rules)).alias("term_id"), F.coalesce(F.col("is_focal"), F.lit(False)).alias("_focal")) \
         .where(F.col("term_id").isNotNull()) \
         .groupBy("term_id").agg(F.count(F.lit(1)).alias("reviews"), F.count_if("_focal").alias("focal_reviews"))
     return rule_terms.where(F.col("rule").isin(list(MATCHED_RULES))).select("term_id", "rule", "label", "term") \
@@ -41,8 +40,7 @@ def theme_cooccurrence(fct: DataFrame, rules: RuleSet) -> DataFrame:
 
     A review gives one row for each pair of its themes, of which there are few; a theme
     paired with itself gives the reviews that voice it at all."""
-    found = term_ids(unicode_lower(F.col("review_text")), rules.matching_spec(("theme",)))
-    rows = focal_scope(fct, desires=True).select(found.alias("_ids"))
+    rows = focal_scope(fct, desires=True).select(found_terms(fct, rules).alias("_ids"))
     labels = [F.when(any_of(F.col("_ids"), rules.ids_of("theme", label)), F.lit(label)) for label in sorted(rules.theme_labels)]
     voiced = rows.select(F.array_compact(F.array(*labels) if labels else F.array().cast("array<string>")).alias("_t"))
     pairs = F.expr("flatten(transform(_t, (a, i) -> transform(slice(_t, i + 1, size(_t)), b -> struct(a as theme_a, b as theme_b))))")

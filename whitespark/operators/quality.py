@@ -108,6 +108,12 @@ def not_null_violations(tables: Mapping[str, DataFrame], suite: Suite) -> DataFr
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
+def counted_nulls(spark: SparkSession, counts: Mapping[tuple[str, str], int], suite: Suite) -> DataFrame:
+    """The result of ``not_null_violations`` from NULLs by (table, column) that were counted before."""
+    rows = [(table, column, counts[table, column]) for table, columns in suite.not_null.items() for column in columns]
+    return spark.createDataFrame(rows, "table_name string, column_name string, failures bigint")
+
+
 def unique_violations(tables: Mapping[str, DataFrame], suite: Suite) -> DataFrame:
     """Non-NULL values held by two or more rows of a declared unique column."""
     parts = []
@@ -152,12 +158,13 @@ def relationship_violations(tables: Mapping[str, DataFrame], suite: Suite) -> Da
     return _union(spark, parts, _VALUE_SCHEMA)
 
 
-def quality_report(tables: Mapping[str, DataFrame], suite: Suite) -> DataFrame:
+def quality_report(tables: Mapping[str, DataFrame], suite: Suite, nulls: DataFrame | None = None) -> DataFrame:
     """Every declared check with its failure count and pass status.
 
+    ``nulls`` may hold the result of the not-null checks; else the tables are scanned for it.
     not_null counts NULL rows, unique and accepted_values count distinct
     offending values, relationships count child rows without a parent."""
-    nn = not_null_violations(tables, suite).select(
+    nn = (not_null_violations(tables, suite) if nulls is None else nulls).select(
         "table_name", "column_name", F.lit("not_null").alias("test"), F.col("failures").cast("bigint"))
     uq = unique_violations(tables, suite).groupBy("table_name", "column_name") \
         .agg(F.count(F.lit(1)).alias("failures")).withColumn("test", F.lit("unique"))

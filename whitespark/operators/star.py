@@ -9,7 +9,7 @@ from whitespark.config import DEFAULT, AnalysisConfig
 from whitespark.functions.labels import focal_flag, product_division, sentiment_bucket
 from whitespark.functions.matcher import any_of, term_ids
 from whitespark.functions.text import unicode_lower
-from whitespark.sources.rules import RuleSet
+from whitespark.sources.rules import ALL_RULES, RuleSet
 
 
 def desire_category(ids: Column, rules: RuleSet) -> Column:
@@ -22,16 +22,21 @@ def desire_category(ids: Column, rules: RuleSet) -> Column:
     return F.lit(None).cast("string") if chain is None else chain
 
 
+def found_terms(reviews: DataFrame, rules: RuleSet) -> Column:
+    """Ids of the rule terms in the review text: the stored ``term_ids``, or found now if there are none."""
+    if "term_ids" in reviews.columns:
+        return F.col("term_ids")
+    return term_ids(unicode_lower(F.col("review_text")), rules.matching_spec(ALL_RULES))
+
+
 def label_reviews(reviews: DataFrame, rules: RuleSet) -> DataFrame:
     """Add sentiment, complaint, desire, theme and desire text to reviews.
 
-    The text is lower-cased once and scanned once for every complaint, desire
-    and theme term together; the flags and the theme are then set-membership
-    tests on the ids of the terms found."""
-    rating = F.col("rating")
-    with_ids = reviews.withColumn(
-        "_ids", term_ids(unicode_lower(F.col("review_text")), rules.matching_spec()))
-    ids = F.col("_ids")
+    The text is lower-cased once and scanned once for the terms of all rules
+    together.  Their ids stay in ``term_ids``; the flags and the theme are
+    set-membership tests on them, and later scores need not read the text again."""
+    rating, ids = F.col("rating"), F.col("term_ids")
+    with_ids = reviews.withColumn("term_ids", found_terms(reviews, rules))
     desire = any_of(ids, rules.ids_of("desire"))
     complaint = F.coalesce(rating <= 2, F.lit(False)) | any_of(ids, rules.ids_of("complaint"))
     return with_ids.withColumns({
@@ -41,7 +46,7 @@ def label_reviews(reviews: DataFrame, rules: RuleSet) -> DataFrame:
         "desire_category": desire_category(ids, rules),
     }).withColumn(
         "desire_text", F.when(F.col("desire_flag"), F.col("review_text"))
-    ).drop("_ids")
+    )
 
 
 FACT_COLUMNS = (
@@ -51,9 +56,9 @@ FACT_COLUMNS = (
 )
 
 
-def fct_reviews(reviews: DataFrame, products: DataFrame, rules: RuleSet,
-                config: AnalysisConfig = DEFAULT) -> DataFrame:
-    """Every deduplicated review of every brand, labelled.
+def labelled_reviews(reviews: DataFrame, products: DataFrame, rules: RuleSet,
+                     config: AnalysisConfig = DEFAULT) -> DataFrame:
+    """Every deduplicated review of every brand, labelled, with the ids of its rule terms.
 
     Reviews are inner-joined to current products on product_id (NULL ids drop
     out); the focal flag comes from the product's current brand.  Only the
@@ -64,7 +69,7 @@ def fct_reviews(reviews: DataFrame, products: DataFrame, rules: RuleSet,
     """
     brands = products.select("product_id", focal_flag(F.col("brand_name"), config.focal_spellings).alias("is_focal"))
     joined = reviews.join(brands, "product_id", "inner")
-    return label_reviews(joined, rules).select(*FACT_COLUMNS)
+    return label_reviews(joined, rules).select(*FACT_COLUMNS, "term_ids")
 
 
 def dim_products(products: DataFrame, config: AnalysisConfig = DEFAULT) -> DataFrame:

@@ -61,13 +61,28 @@ class ReviewModel:
     def stg_products(self) -> DataFrame:
         return staging.stg_products(self.raw, self.config)
 
+    @cached_property
+    def labelled_reviews(self) -> DataFrame:
+        """Every review with its labels and the ids of its rule terms."""
+        return star.labelled_reviews(self.stg_reviews, self.stg_products, self.rules, self.config)
+
     @cached_property
     def fct_reviews(self) -> DataFrame:
-        return star.fct_reviews(self.stg_reviews, self.stg_products, self.rules, self.config)
+        return self.labelled_reviews.select(*star.FACT_COLUMNS)
+
+    def store_products(self) -> "ReviewModel":
+        """Store the current products, for jobs in which several layers read them."""
+        self.use("stg_products", stored(self.stg_products, "products"))
+        return self
 
     @cached_property
     def focal_fct_reviews(self) -> DataFrame:
-        """The fact restricted to focal reviews, for jobs that read nothing else.
+        """The fact restricted to focal reviews, for jobs that read nothing else."""
+        return self.focal_labelled_reviews.select(*star.FACT_COLUMNS)
+
+    @cached_property
+    def focal_labelled_reviews(self) -> DataFrame:
+        """Focal reviews with their labels and the ids of their rule terms.
 
         The focal products are stored first: read back, their true size lets Spark
         broadcast them, so the raw rows are reduced to the focal brand where they
@@ -78,7 +93,7 @@ class ReviewModel:
                                                    F.lit(False)))
         focal = stored(focal, "focal-products")
         raw = self.raw.join(focal.select("product_id"), "product_id", "left_semi")
-        return star.fct_reviews(staging.stg_reviews(raw, self.config), focal, self.rules, self.config)
+        return star.labelled_reviews(staging.stg_reviews(raw, self.config), focal, self.rules, self.config)
 
     @cached_property
     def dim_products(self) -> DataFrame:
@@ -160,7 +175,7 @@ class ReviewModel:
 
     @cached_property
     def best_quote(self) -> DataFrame:
-        return evidence.best_quote(self.focal_fct_reviews, self.rules, evidence.theme_labels(self.rule_terms), self.config)
+        return evidence.best_quote(self.focal_labelled_reviews, self.rules, evidence.theme_labels(self.rule_terms), self.config)
 
     @cached_property
     def theme_quotes(self) -> DataFrame:

@@ -61,7 +61,7 @@ def sentiment_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def competitor_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every brand with enough reviews, benchmarked on rating and signal rates."""
-    return ReviewModel(spark, data_dir).competitor_benchmarks
+    return ReviewModel(spark, data_dir).store_products().competitor_benchmarks
 
 
 def reliable_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,22 +97,22 @@ def theme_review_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_peers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The non-focal brands with the most reviews."""
-    return ReviewModel(spark, data_dir).top_peers
+    return ReviewModel(spark, data_dir).store_products().top_peers
 
 
 def peer_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Focal benchmark rows with the top peers."""
-    return ReviewModel(spark, data_dir).peer_set
+    return ReviewModel(spark, data_dir).store_products().peer_set
 
 
 def peer_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The peer set ordered by rating and by complaint rate."""
-    return ReviewModel(spark, data_dir).peer_rankings
+    return ReviewModel(spark, data_dir).store_products().peer_rankings
 
 
 def peer_rating_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     """The focal rating against the mean of the top peers."""
-    return ReviewModel(spark, data_dir).peer_rating_delta
+    return ReviewModel(spark, data_dir).store_products().peer_rating_delta
 
 
 def headline_themes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,7 +146,7 @@ def browse_theme(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyword_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Focal desire reviews scored by their theme's quote keywords."""
     m = ReviewModel(spark, data_dir)
-    return evidence.keyword_scores(m.focal_fct_reviews, m.rules)
+    return evidence.keyword_scores(m.focal_labelled_reviews, m.rules)
 
 
 def best_quote(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,7 +163,7 @@ def opportunity_brief(spark: SparkSession, data_dir: str) -> DataFrame:
     """One launch brief row per theme."""
     model = ReviewModel(spark, data_dir)
     # Five inputs of the brief read the labelled reviews; they are labelled once.
-    model.use("focal_fct_reviews", stored(model.focal_fct_reviews, "focal-reviews"))
+    model.use("focal_labelled_reviews", stored(model.focal_labelled_reviews, "focal-reviews"))
     return model.opportunity_brief
 
 
@@ -185,13 +185,13 @@ def raw_review_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def brand_whitespace_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whitespace summary of every brand."""
-    m = ReviewModel(spark, data_dir)
+    m = ReviewModel(spark, data_dir).store_products()
     return marts.brand_whitespace_matrix(m.fct_reviews, m.stg_products, m.config)
 
 
 def brand_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly volume, rating and signal rates of every brand."""
-    m = ReviewModel(spark, data_dir)
+    m = ReviewModel(spark, data_dir).store_products()
     return marts.brand_monthly_trend(m.fct_reviews, m.stg_products)
 
 
@@ -220,19 +220,19 @@ def brand_spelling_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def division_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rating, desire and complaint rates per company division."""
-    m = ReviewModel(spark, data_dir)
+    m = ReviewModel(spark, data_dir).store_products()
     return marts.division_benchmarks(m.fct_reviews, m.dim_products, m.dim_brands)
 
 
 def price_tier_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Focal and other products compared by price tier."""
-    m = ReviewModel(spark, data_dir)
+    m = ReviewModel(spark, data_dir).store_products()
     return marts.price_tier_benchmarks(m.fct_reviews, m.dim_products)
 
 
 def approx_brand_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct reviewers and products per brand."""
-    m = ReviewModel(spark, data_dir)
+    m = ReviewModel(spark, data_dir).store_products()
     return marts.approx_brand_reach(m.fct_reviews, m.dim_products)
 
 
@@ -256,13 +256,13 @@ def rule_term_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     from whitespark.operators.lexicon import rule_term_hits as hits
 
     m = ReviewModel(spark, data_dir)
-    return hits(m.fct_reviews, m.rule_terms, m.rules)
+    return hits(m.labelled_reviews, m.rule_terms, m.rules)
 
 
 def theme_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often two themes are voiced in the same focal review."""
     m = ReviewModel(spark, data_dir)
-    return lexicon.theme_cooccurrence(m.focal_fct_reviews, m.rules)
+    return lexicon.theme_cooccurrence(m.focal_labelled_reviews, m.rules)
 
 
 def theme_inner_word_audit(spark: SparkSession, data_dir: str) -> DataFrame:

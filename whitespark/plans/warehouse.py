@@ -9,8 +9,7 @@ chain.
 
 from __future__ import annotations
 
-import os
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +17,8 @@ from pyspark.sql import functions as F
 from whitespark.operators import insights, quality
 from whitespark.operators.staging import stg_catalog
 from whitespark.plans.model import ReviewModel
-from whitespark.session import named_dir, stored
+from whitespark.session import fresh_work_dir, named_dir
+from whitespark.sources.published import Build, open_published
 from whitespark.sources.tables import read_table
 
 VIEWS = ("stg_reviews", "stg_products")
@@ -32,91 +32,68 @@ DASHBOARD = (
 )
 
 
-def _store(model: ReviewModel, name: str, root: str) -> DataFrame:
-    """Replace table ``name`` under ``root`` in full, read it back and register it by name."""
-    path = os.path.join(root, name)
-    getattr(model, name).write.mode("overwrite").parquet(path)
-    table = model.spark.read.parquet(path)
-    table.createOrReplaceTempView(name)
-    if name == "fct_reviews":
-        # Focal jobs read the stored fact too, instead of relabelling.
-        model.use("focal_fct_reviews", table)
-    return model.use(name, table)
-
-
-def _counts(tables: dict[str, tuple[DataFrame, bool]], name_col: str, with_stored: bool) -> DataFrame:
-    parts = []
-    for name, (df, stored) in tables.items():
-        cols = [F.lit(name).alias(name_col), F.count(F.lit(1)).alias("row_count")]
-        part = df.agg(*cols[1:]).select(cols[0], "row_count")
-        if with_stored:
-            part = part.withColumn("stored", F.lit(stored))
-        parts.append(part)
-    return reduce(lambda a, b: a.unionByName(b), parts)
+def _build(model: ReviewModel, build: Build, names: Sequence[str]) -> None:
+    """Store layers of the model in turn; each is computed from the stored ones before it."""
+    for name in names:
+        table = build.store(name, getattr(model, name), quality.NOT_NULL.get(name, ()))
+        model.use(name, table)
+        if name == "dim_products":
+            model.use("stg_products", table.withColumnRenamed("brand", "brand_name").drop("division"))
+        if name == "fct_reviews":
+            # Focal jobs read the stored fact too, instead of relabelling.
+            model.use("focal_fct_reviews", table)
+            model.use("focal_labelled_reviews", table)
 
 
 def build_review_marts(model: ReviewModel, root: str) -> DataFrame:
     """Build staging (as views), the star schema and the four marts (as tables
     under ``root``); return each object's row count and whether it is stored.
 
-    A rerun overwrites every table in full."""
-    model.stg_reviews.createOrReplaceTempView("stg_reviews")
+    A rerun replaces all tables at once.  Tables that were opened before it can still be read."""
+    build = Build(model.spark, root)
+    reviews = model.stg_reviews
+    reviews.createOrReplaceTempView("stg_reviews")
     model.stg_products.createOrReplaceTempView("stg_products")
-    built: dict[str, tuple[DataFrame, bool]] = {
-        "stg_reviews": (model.stg_reviews, False),
-        "stg_products": (model.stg_products, False),
-    }
-    for name in STAR + MARTS:
-        built[name] = (_store(model, name, root), True)
-    return _counts(built, "table_name", True)
-
-
-def open_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The star and marts stored under ``root``, registered by name in this session."""
-    tables = {name: spark.read.parquet(os.path.join(root, name)) for name in STAR + MARTS}
-    for name, table in tables.items():
-        table.createOrReplaceTempView(name)
-    return tables
+    _build(model, build, STAR + MARTS)
+    build.publish()
+    # Every product has its row in the dimension, and every review of a product its row in the fact.
+    without_product = reviews.where(F.col("product_id").isNull()).count()
+    views = {"stg_reviews": build.row_counts["fct_reviews"] + without_product, "stg_products": build.row_counts["dim_products"]}
+    counts = [(name, rows, name not in VIEWS) for name, rows in (views | build.row_counts).items()]
+    return model.spark.createDataFrame(counts, "table_name string, row_count bigint, stored boolean")
 
 
 def refresh_review_marts(model: ReviewModel, root: str) -> DataFrame:
     """Replace the build under ``root`` by a new one and report how the themes moved."""
-    # The stored summary is about to be overwritten, so a copy of its few rows is kept.
-    previous = stored(model.spark.read.parquet(os.path.join(root, "whitespace_summary")), "previous-summary")
+    previous = open_published(model.spark, root)["whitespace_summary"]
     build_review_marts(model, root)
-    return insights.theme_movement(previous, open_tables(model.spark, root)["whitespace_summary"])
+    return insights.theme_movement(previous, model.whitespace_summary)
 
 
 def refresh_dashboard(model: ReviewModel, root: str) -> DataFrame:
     """One build of the star and marts, then every dashboard dataset derived
     from the stored marts and stored as its own table; returns row counts."""
-    for name in STAR + MARTS:
-        _store(model, name, os.path.join(root, "marts"))
-    datasets: dict[str, tuple[DataFrame, bool]] = {}
-    for name in DASHBOARD:
-        if name in MARTS:
-            datasets[name] = (getattr(model, name), True)
-        else:
-            datasets[name] = (_store(model, name, os.path.join(root, "datasets")), True)
-    return _counts(datasets, "dataset", False)
-
-
-def build_tables(spark: SparkSession, data_dir: str, root: str | None = None) -> dict[str, DataFrame]:
-    """The built review tables and the clean catalog, keyed by name, for the quality suite."""
-    model = ReviewModel(spark, data_dir)
-    root = root or named_dir(spark, "warehouse")
-    tables = {name: _store(model, name, root) for name in STAR + MARTS}
-    tables["stg_reviews"] = model.stg_reviews
-    tables["stg_products"] = model.stg_products
-    tables["stg_catalog"] = stg_catalog(
-        read_table(spark, data_dir, "catalog_lines", ["line_number", "source", "url", "content"]))
-    tables["_model"] = model  # type: ignore[assignment]
-    return tables
+    build = Build(model.spark, root)
+    _build(model, build, STAR + MARTS)
+    _build(model, build, [name for name in DASHBOARD if name not in MARTS])
+    build.publish()
+    return build.counted("dataset").where(F.col("dataset").isin(*DASHBOARD))
+
 
+def build_tables(spark: SparkSession, data_dir: str) -> tuple[Build, quality.Suite]:
+    """The review tables and the clean catalog, built for one run of the declared checks.
 
-def _suite(tables: dict) -> tuple[dict[str, DataFrame], quality.Suite]:
-    model: ReviewModel = tables.pop("_model")
-    return tables, quality.declared_suite(model.rules.theme_labels, model.config)
+    Each run has a folder of its own, so several results can be open at once."""
+    model = ReviewModel(spark, data_dir)
+    build = Build(spark, fresh_work_dir(spark, "checked-tables"))
+    build.store("stg_reviews", model.stg_reviews, quality.NOT_NULL["stg_reviews"])
+    model.use("stg_reviews", build.tables["stg_reviews"])
+    build.store("stg_products", model.stg_products, quality.NOT_NULL["stg_products"])
+    model.use("stg_products", build.tables["stg_products"])
+    lines = read_table(spark, data_dir, "catalog_lines", ["line_number", "source", "url", "content"])
+    build.store("stg_catalog", stg_catalog(lines), quality.NOT_NULL["stg_catalog"])
+    _build(model, build, STAR + MARTS)
+    return build, quality.declared_suite(model.rules.theme_labels, model.config)
 
 
 def build_review_marts_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,25 +107,30 @@ def refresh_dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def not_null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """NULL counts of the declared not-null columns."""
-    return quality.not_null_violations(*_suite(build_tables(spark, data_dir)))
+    """NULL counts of the declared not-null columns, taken while the tables are written."""
+    build, suite = build_tables(spark, data_dir)
+    return quality.counted_nulls(spark, build.null_counts, suite)
 
 
 def unique_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated values in declared unique columns."""
-    return quality.unique_violations(*_suite(build_tables(spark, data_dir)))
+    build, suite = build_tables(spark, data_dir)
+    return quality.unique_violations(build.tables, suite)
 
 
 def accepted_values_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values outside declared value lists."""
-    return quality.accepted_values_violations(*_suite(build_tables(spark, data_dir)))
+    build, suite = build_tables(spark, data_dir)
+    return quality.accepted_values_violations(build.tables, suite)
 
 
 def relationship_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Star-schema keys without a parent."""
-    return quality.relationship_violations(*_suite(build_tables(spark, data_dir)))
+    build, suite = build_tables(spark, data_dir)
+    return quality.relationship_violations(build.tables, suite)
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole declared suite with failures and pass status."""
-    return quality.quality_report(*_suite(build_tables(spark, data_dir)))
+    build, suite = build_tables(spark, data_dir)
+    return quality.quality_report(build.tables, suite, quality.counted_nulls(spark, build.null_counts, suite))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,13 +59,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or local
 
 
-def named_dir(spark: SparkSession, name: str) -> str:
+def named_dir(spark: SparkSession, name: str, source: str | None = None) -> str:
     """A folder that keeps its place from run to run and session to session.
 
     It lies in ``spark.checkpoint.dir`` itself, not in the part of it that belongs to
-    one session."""
+    one session.  With ``source``, the folder that a job reads, each source has a place of its own."""
     configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    return os.path.join(configured or checkpoint_root(spark), name)
+    own = f"-{zlib.crc32(source.rstrip('/').encode()):08x}" if source else ""
+    return os.path.join(configured or checkpoint_root(spark), name + own)
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:

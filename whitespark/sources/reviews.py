@@ -8,10 +8,12 @@ every later job reads the Parquet table.
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Sequence
 from functools import reduce
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,25 +25,32 @@ from whitespark.sources.tables import REVIEW_COLUMNS, REVIEW_SCHEMA
 _CSV = {"multiLine": True, "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
 
+def _headers(spark: SparkSession, paths: str | list[str]) -> list[Row]:
+    """The distinct first lines of some files, each with the paths of its files, found in one job."""
+    lines = spark.read.option("pathGlobFilter", "[!._]*").text(paths).select(
+        F.col("value"), F.monotonically_increasing_id().alias("at"), F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("start")).where("start = 0")
+    first = lines.groupBy("path").agg(F.min_by("value", "at").alias("header"))
+    return first.groupBy("header").agg(F.sort_array(F.collect_list("path")).alias("paths")).orderBy("paths").collect()
+
+
 def read_reviews_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Read review CSV files (a path, glob or list) with the fixed schema.
 
-    Columns are found by the names in each file's header: their order does not
-    matter, further columns are ignored, and a column that a file lacks is NULL.
+    Columns are found by the names in each file's header, which takes one line: their order
+    does not matter, further columns are ignored, and a column that a file lacks is NULL.
     Every field is read as text first and typed afterwards, so a malformed number
-    becomes NULL instead of failing the load.
+    becomes NULL instead of failing the load.  Files with equal headers are read together,
+    however many there are.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "[!._]*").load(paths).select("path")
-    by_header: dict[tuple[str, ...], list[str]] = {}
-    for row in files.sort("path").toLocalIterator():  # names only; files with one header are read together
-        header = tuple(spark.read.option("header", True).options(**_CSV).csv(row["path"]).columns)
-        by_header.setdefault(header, []).append(row["path"])
     text_schema = T.StructType([T.StructField(c, T.StringType()) for c in REVIEW_COLUMNS])
     raw = spark.createDataFrame([], text_schema)
-    for header, same in by_header.items():
-        own = spark.read.schema(T.StructType([T.StructField(c, T.StringType()) for c in header])).option("header", True).options(**_CSV).csv(same)
-        named = {c.strip().lower(): c for c in reversed(header)}
-        raw = raw.unionAll(own.select(*[F.col(f"`{named[c]}`").alias(c) if c in named else F.lit(None).cast("string").alias(c) for c in REVIEW_COLUMNS]))
+    for row in _headers(spark, paths):
+        header = next(csv.reader([row["header"]]), [])
+        named = {name.strip().lower(): at for at, name in reversed([*enumerate(header)])}
+        own = spark.read.schema(T.StructType([T.StructField(f"c{at}", T.StringType()) for at in range(len(header))]))
+        own = own.options(header=True, enforceSchema=True, **_CSV).csv([unquote(path) for path in row["paths"]])
+        raw = raw.unionAll(own.select(*[F.col(f"c{named[c]}").alias(c) if c in named else F.lit(None).cast("string").alias(c) for c in REVIEW_COLUMNS]))
     typed = []
     for field in REVIEW_SCHEMA.fields:
         c = F.col(field.name)
@@ -105,13 +114,12 @@ def load_exports(spark: SparkSession, exports: dict[str, str], target: str, conf
     return load_raw(reduce(DataFrame.unionByName, parts), target)
 
 
-def write_reviews_csv(df: DataFrame, path: str, files: int = 1, columns: Sequence[str] = REVIEW_COLUMNS) -> None:
-    """Write review rows as header CSV files that ``read_reviews_csv`` reads back
-    unchanged: every field quoted, quotes escaped by doubling, NULL and empty
+def write_reviews_csv(df: DataFrame, path: str, columns: Sequence[str] = REVIEW_COLUMNS) -> None:
+    """Write review rows as header CSV files, one for each partition, that ``read_reviews_csv``
+    reads back unchanged: every field quoted, quotes escaped by doubling, NULL and empty
     both written as an empty field."""
     (
         df.select(*columns)
-        .repartition(files)
         .write.mode("overwrite")
         .option("header", True)
         .option("quoteAll", True)

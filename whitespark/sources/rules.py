@@ -6,9 +6,7 @@ need (the label) and are tried in priority order, and ``quote`` terms score
 how well a review illustrates its theme.
 
 A rule set is configuration, not data: it is small and fixed in size, so it
-is read once into the driver and compiled into column expressions.  The
-number of terms is checked against a hard bound before anything is
-collected.
+is read once into the driver and compiled into column expressions.
 """
 
 from __future__ import annotations
@@ -18,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_RULE_TERMS = 20_000
+ALL_RULES = ("complaint", "desire", "theme", "quote")
 
 
 @dataclass(frozen=True)
@@ -35,15 +33,12 @@ class RuleSet:
     terms: tuple[RuleTerm, ...]
 
     @classmethod
-    def from_table(cls, rule_terms: DataFrame, max_terms: int = MAX_RULE_TERMS) -> "RuleSet":
+    def from_table(cls, rule_terms: DataFrame) -> "RuleSet":
         rows = (
             rule_terms.select("term_id", "rule", "label", "priority", "term")
             .where(F.col("term").isNotNull() & F.col("rule").isNotNull())
-            .limit(max_terms + 1)
             .collect()
         )
-        if len(rows) > max_terms:
-            raise ValueError(f"rule table holds more than {max_terms} terms; it is meant to be a lexicon")
         return cls(tuple(
             RuleTerm(int(r["term_id"]), r["rule"], r["label"], int(r["priority"] or 0), r["term"])
             for r in sorted(rows, key=lambda r: r["term_id"])

@@ -47,19 +47,18 @@ def read_snapshots(files: DataFrame) -> DataFrame:
     )
 
 
-def snapshot_files_from_dir(spark: SparkSession, directory: str) -> DataFrame:
+def snapshot_files_from_dir(spark: SparkSession, directory: str, listing: DataFrame) -> DataFrame:
     """Snapshot files of a folder as (file_name, url, content, arrived_at).
 
-    Each file is one row (whole text); the arrival time is the file's
-    modification time.  Plain markdown files carry no address, so url is
-    NULL."""
-    raw = spark.read.option("wholetext", True).text(directory)
-    return raw.select(
-        F.col("_metadata.file_name").alias("file_name"),
-        F.lit(None).cast("string").alias("url"),
-        F.col("value").alias("content"),
-        F.col("_metadata.file_modification_time").alias("arrived_at"),
-    )
+    ``listing`` gives the name, address and arrival time of each file (file_name, url,
+    arrived_at), one row per file.  Contents are taken as they are: byte-order marks and
+    carriage returns stay.  A listed file without content, or that is not there, has empty
+    content, so a later check can report it.  Files that are not listed are left out, and
+    names must not begin with a dot or an underscore, which mark unfinished files."""
+    raw = spark.read.format("binaryFile").load(directory)
+    contents = raw.select(F.element_at(F.split("path", "/"), -1).alias("file_name"), F.col("content").cast("string").alias("content"))
+    return listing.join(contents, "file_name", "left").select(
+        "file_name", "url", F.coalesce("content", F.lit("")).alias("content"), "arrived_at")
 
 
 def snapshot_lines(snapshots: DataFrame) -> DataFrame:
