@@ -18,7 +18,6 @@ import unicodedata
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -89,31 +88,25 @@ class Vocabulary:
         self._merged = [ids[left + right] for left, right in merges]
         self._size = {i: len(token) for token, i in ids.items()}
         self.lookahead = sufficient_lookahead(merges)
-        self.window = 4 * (self.lookahead + max(map(len, ids)))
+        self.window = 2 * (self.lookahead + max(map(len, ids)))
         self._known: dict[str, bytes] = {}
         self._content = content
         self._library = None
 
     def merged(self, data: bytes) -> list[int]:
         """Ids of some bytes after all merges, the highest priority and leftmost first."""
-        ids, rank = [self._single[b] for b in data], self._rank
-        after, before = [*range(1, len(ids) + 1)], [*range(-1, len(ids) - 1)]
-        waiting = [(rank[pair], at) for at, pair in enumerate(zip(ids, ids[1:])) if pair in rank]
-        heapify(waiting)
-        while waiting:
-            first, at = heappop(waiting)
-            next_at = after[at]
-            if next_at == len(ids) or rank.get((ids[at], ids[next_at])) != first:
-                continue  # one of the two has been merged meanwhile
-            ids[at], ids[next_at] = self._merged[first], -1
-            after[at] = next_at = after[next_at]
-            if next_at < len(ids):
-                before[next_at] = at
-                if (found := rank.get((ids[at], ids[next_at]))) is not None:
-                    heappush(waiting, (found, at))
-            if before[at] >= 0 and (found := rank.get((ids[before[at]], ids[at]))) is not None:
-                heappush(waiting, (found, before[at]))
-        return [i for i in ids if i >= 0]
+        single, rank, none = self._single, self._rank.get, len(self._merged)
+        ids = [single[b] for b in data]
+        ranks = [rank(pair, none) for pair in zip(ids, ids[1:])]
+        while ranks and (first := min(ranks)) < none:
+            at = ranks.index(first)
+            ids[at] = self._merged[first]
+            del ids[at + 1], ranks[at]
+            if at < len(ranks):
+                ranks[at] = rank((ids[at], ids[at + 1]), none)
+            if at:
+                ranks[at - 1] = rank((ids[at - 1], ids[at]), none)
+        return ids
 
     def settled(self, data: bytes, last: bool) -> tuple[bytes, bytes]:
         """Packed ids that no further bytes can change, and the bytes whose tokens are open."""
