@@ -1,8 +1,10 @@
 """Repeated lines against brute force."""
 
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 
 from whitespark.llm import line_dedup
 
@@ -104,3 +106,19 @@ def test_classes_and_links_equal_brute_force(spark, monkeypatch):
         for r in got:
             members.setdefault(r.class_id, set()).add((-1 if r.doc_id is None else r.doc_id, r.line))
         assert {(-1 if r.doc_id is None else r.doc_id, r.line): (r.links, members[r.class_id]) for r in got} == expected
+
+
+def test_long_near_copies_are_compared_in_bounded_memory():
+    copies, words = 128, 2_000
+    same = np.arange(1, words + 1)
+    shingles = [np.append(same, words + 1 + np.arange(5 * i, 5 * i + 5)) for i in range(copies)]
+    zero, number = [0] * copies, [*range(copies)]
+    rows = {"token": [1] * copies, "low": zero, "high": zero, "side": zero, "line_id": number, "doc": number, "copy": zero, "line": zero}
+    batch = pa.RecordBatch.from_pydict(rows | {"shingles": pa.array(shingles, pa.list_(pa.int64()))})
+    tracemalloc.start()
+    found = pa.Table.from_batches(line_dedup._matches(iter([batch]))).to_pylist()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [r["links"] for r in found] == [copies - 1] * copies and {r["root"] for r in found} == {0}
+    assert [r["doc"] for r in sorted(found, key=lambda r: r["line_id"])] == [None] + [0] * (copies - 1)
+    assert peak < 150 << 20

@@ -30,8 +30,9 @@ COUNTERS = 1 << 18
 SIEVE = 1 << 26
 TILE = 512
 ROWS = 1024
-# Pairs compared at a time.
+# Pairs of lines looked at, and shingles compared, at a time.
 PAIRS = 1 << 16
+SHINGLES = 1 << 20
 
 # Links of a text within some groups, the smallest text that they lead to, and the place of its earliest earlier match.
 LINKS = "line_id long, links long, root long, doc long, copy long, line long"
@@ -141,13 +142,21 @@ def _matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(waiting).combine_chunks()
         keys = np.stack([table[c].to_numpy() for c in ("token", "low", "high")])
         starts = np.append(0, np.flatnonzero((np.diff(keys) != 0).any(0)) + 1)
+        # The last group may go on in the next batch.
+        ends = np.append(starts[1:], len(table))[: len(starts) if batch is None else -1]
+        offsets = table["shingles"].combine_chunks().offsets.to_numpy()
+        for few in _portions(offsets[ends] - offsets[starts[: len(ends)]]):
+            first = starts[few[0]]
+            yield from _compare(table.slice(first, ends[few[-1]] - first).combine_chunks(), starts[few] - first)
         if batch is None:
-            yield from _compare(table, starts)
             return
-        # The last group may go on in the next batch.
         waiting = table.slice(starts[-1]).to_batches()
-        if len(starts) > 1:
-            yield from _compare(table.slice(0, starts[-1]).combine_chunks(), starts[:-1])
+
+
+def _portions(sizes: np.ndarray) -> list[np.ndarray]:
+    """Numbers of consecutive items with about ``SHINGLES`` shingles together, a larger item alone."""
+    total = np.cumsum(sizes, dtype=np.int64)
+    return [part for part in np.split(np.arange(len(sizes)), np.flatnonzero(np.diff((total - 1) // SHINGLES)) + 1) if len(part)]
 
 
 def _compare(table: pa.Table, starts: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -181,21 +190,23 @@ def _compare(table: pa.Table, starts: np.ndarray) -> Iterator[pa.RecordBatch]:
         most = np.minimum(place[a], place[b]) + np.minimum(size[a] - place[a], size[b] - place[b])
         near = (small >= SIMILARITY * large) & (most >= SIMILARITY * (small + large - most) - 1e-9)
         near &= (~crossing[a] | (side[a] != side[b])) & (line_id[a] != line_id[b])
-        a, b = a[near], b[near]
-        own = np.repeat(np.arange(len(a)), size[a])
-        step = np.arange(len(own)) - np.repeat(np.cumsum(size[a]) - size[a], size[a])
-        wanted = b[own] * distinct + shingle[offsets[a][own] + step]
-        common = keys[np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)] == wanted
-        shared = np.bincount(own, common, len(a))
-        # A pair with an earlier shingle in common counts in the group of that one.
-        counts = np.bincount(own, common & (step < place[a][own]), len(a)) == 0
-        counts &= shared >= SIMILARITY * (size[a] + size[b] - shared) - 1e-9
-        a, b = a[counts], b[counts]
-        earlier = rank[a] < rank[b]
-        first, second = np.where(earlier, a, b), np.where(earlier, b, a)
-        np.minimum.at(match, text[second], rank[first])
-        links += np.bincount(text[np.append(a, b)], minlength=len(texts))
-        roots = local_roots(text[a], text[b], roots)
+        near_a, near_b = a[near], b[near]
+        for few in _portions(size[near_a]):
+            a, b = near_a[few], near_b[few]
+            own = np.repeat(np.arange(len(a)), size[a])
+            step = np.arange(len(own)) - np.repeat(np.cumsum(size[a]) - size[a], size[a])
+            wanted = b[own] * distinct + shingle[offsets[a][own] + step]
+            common = keys[np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)] == wanted
+            shared = np.bincount(own, common, len(a))
+            # A pair with an earlier shingle in common counts in the group of that one.
+            counts = np.bincount(own, common & (step < place[a][own]), len(a)) == 0
+            counts &= shared >= SIMILARITY * (size[a] + size[b] - shared) - 1e-9
+            a, b = a[counts], b[counts]
+            earlier = rank[a] < rank[b]
+            first, second = np.where(earlier, a, b), np.where(earlier, b, a)
+            np.minimum.at(match, text[second], rank[first])
+            links += np.bincount(text[np.append(a, b)], minlength=len(texts))
+            roots = local_roots(text[a], text[b], roots)
     found = np.flatnonzero(links)
     at, unmatched = by_rank[np.minimum(match[found], n - 1)], match[found] == n
     places = [pa.array(c[at], mask=unmatched) for c in (doc, copy, line)]

@@ -17,8 +17,8 @@ import pyarrow as pa
 from whitespark.llm.words import word_windows
 
 # Pieces a worker remembers before it starts afresh, and the places to look them up (a power of two).
-REMEMBERED = 2_000_000
-PLACES = 1 << 22
+REMEMBERED = 500_000
+PLACES = 1 << 20
 
 _PIECE = np.ones(256, bool)
 _PIECE[[ord(" "), ord("\n")]] = False
