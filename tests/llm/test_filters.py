@@ -40,10 +40,68 @@ def test_features_count_repeated_words_and_beginnings():
     pairs = set(zip(row.tolist(), found.tolist()))
     assert len(pairs) == len(row)  # nothing repeats
     # Words: stained twice, stainless, glass.  Beginnings: stain three times, glass, stained twice, stainle.
-    assert np.bincount(row, minlength=5).tolist() == [4 + 4 + 3, 0, 0, 3, toxicity.LEVELS]
+    # Of three occurrences the first two count, of five the fourth too.
+    assert np.bincount(row, minlength=5).tolist() == [4 + 3 + 3, 0, 0, 3, 3]
     assert {f for r, f in pairs if r == 3} < {f for r, f in pairs if r == 0}
 
 
+def test_risk_and_slopes_follow_the_formula():
+    random, prior = np.random.default_rng(4), 0.3
+    tables = [random.random((n, 5)) < 0.4 for n in (7, 11)]
+    sets = tuple((np.nonzero(t)[1], np.nonzero(t)[0], len(t)) for t in tables)
+    point = random.normal(size=6)
+
+    def expected(weights):
+        toxic, unlabelled = (t @ weights[:5] + weights[5] for t in tables)
+        loss = lambda margins: np.log(1 + np.exp(margins)).mean()
+        return prior * loss(-toxic), loss(unlabelled) - prior * loss(toxic)
+
+    found = toxicity.risk(sets, point[:5], point[5], prior)
+    assert np.allclose(found[:2], expected(point))
+    for i, step in enumerate(np.eye(6) * 1e-5):
+        slopes = (np.array(expected(point + step)) - expected(point - step)) / 2e-5
+        assert np.allclose([found.toxic_slope[i], found.harmless_slope[i]], slopes, atol=1e-7)
+
+
+def test_labels_may_name_toxic_texts_only(spark):
+    random = np.random.default_rng(5)
+    docs = [(i, text(random, 40) + (" vile rotten vileness" if i % 5 == 0 else "")) for i in range(1500)]
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1) for i in range(0, 1500, 10)], "doc_id long, toxic int")
+    scored = toxicity.with_toxicity(table, toxicity.learn_toxicity(table, labels)).collect()
+    assert np.mean([(r.toxicity >= toxicity.THRESHOLD) == (r.doc_id % 5 == 0) for r in scored]) > 0.97
+
+
+def named(*texts):
+    return [[n["license"] for n in notices] for notices in licenses.Templates(licenses.TEMPLATES).notices(pa.array(texts)).to_pylist()]
+
+
+def test_relatives_are_told_apart():
+    """Every template, alone and inside other text, is reported under its own license only."""
+    for name, notices in licenses.TEMPLATES.items():
+        for notice in notices:
+            notice = notice.replace("*", "")
+            assert named(notice, f"first {notice} then\n{notice.upper()}") == [[name], [name, name]]
+    unknown = ["Licensed under CC BY-XY 4.0.", "This work is licensed under the GNU General Public License, version 9.", "Released under the Other License."]
+    assert named(*unknown) == [[], [], []]
+
+
+def test_changed_words_are_tolerated_except_in_the_name():
+    """By brute force, each word of each template replaced in turn."""
+    for name, notices in licenses.TEMPLATES.items():
+        for notice in notices:
+            fixed, words = False, []
+            for part in notice.split("*"):
+                words += [(word, fixed) for word in part.split()]
+                fixed = not fixed
+            texts = [" ".join("other" if i == at else w for i, (w, _) in enumerate(words)) for at in range(len(words))]
+            for (word, in_name), found in zip(words, named(*texts)):
+                if in_name:
+                    assert name not in found
+                elif len(words) > 8:
+                    assert found == [name], (word, notice)
+
+
 def test_license_notices(spark):
     notice = "Licensed under the Apache License, Version 2.0."
     mit = licenses.TEMPLATES["MIT"][1]
@@ -54,6 +112,13 @@ def test_license_notices(spark):
     assert found == {1: [("Apache-2.0", 0, notice[:-1])] * 2, 2: [("MIT", 1, changed[:-1])], 3: [], 4: [], 5: [], None: [("MIT", 0, "Released under the MIT License")]}
 
 
+def test_very_long_texts(spark):
+    long = "some words of no interest " * 100_000
+    table = spark.createDataFrame([(1, f"{long}Released under the MIT License. {long}")], "doc_id long, text string")
+    row = toxicity.with_toxicity(licenses.with_licenses(table), toxicity.Classifier(np.zeros(0, np.uint64), np.zeros(0), 0.0)).first()
+    assert [(n.license, n.start) for n in row.licenses] == [("MIT", len(long))] and row.toxicity == 0.5
+
+
 def test_each_notice_line_is_found():
     lines = {"Apache-2.0": "Licensed under the Apache License, Version 2.0.", "MIT": "Released under the MIT License.", "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
              "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.", "All-Rights-Reserved": "All rights reserved."}

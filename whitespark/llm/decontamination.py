@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from whitespark.llm.common import annotated, lists, read_documents
+from whitespark.llm.common import annotated, lists, read_documents, stored
 from whitespark.llm.words import shingles, text_bytes, text_words
 
 # Word offsets that count in each seed.  Any stretch with 13 equal words and at most one in five replaced holds a seed of one of the masks.
@@ -132,7 +132,10 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         items = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).select(F.col("item_id").cast("long"), "text").collect()
         if items:
             shared = docs.sparkSession.sparkContext.broadcast(Benchmark([i[0] for i in items], [i[1] for i in items]))
-            marked = annotated(marked, "found", LEAKS, _Finder(shared)).withColumn("leaks", F.concat("leaks", "found")).drop("found")
+            marked = annotated(marked, "__found", LEAKS, _Finder(shared)).withColumn("leaks", F.concat("leaks", "__found")).drop("__found")
+            if parts > 1:  # stored, so that workers hold one part at a time
+                marked = stored(marked, "leaks")
+                shared.unpersist()
     return marked
 
 

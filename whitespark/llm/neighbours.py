@@ -21,16 +21,20 @@ from pyspark.sql import functions as F
 from whitespark.llm.common import stored
 from whitespark.llm.words import mix
 
-CENTROIDS = 32
 # Rows that the codebooks are fitted on; all rows are indexed.
 FIT_ROWS = 20_000
-# A query visits cells until they hold this share of the rows, and this many.
+# A query visits cells until they hold this share of the rows, and this many for each wanted neighbour.
 VISITED_SHARE = 0.6
-VISITED_ROWS = 2_000
+VISITED_ROWS = 10
 ROWS_PER_BLOCK = 8192
 QUERIES_PER_BLOCK = 512
 
 
+def centroids(rows: int) -> int:
+    """Size of each codebook: cells, which are pairs of centroids, grow with the root of the table."""
+    return max(1, round(2 * rows**0.25))
+
+
 def codebook(points: np.ndarray, size: int, rounds: int = 15) -> np.ndarray:
     """Centroids of ``points`` by k-means from a fixed start; fewer if there are fewer distinct points."""
     random = np.random.default_rng(0)
@@ -48,7 +52,7 @@ def codebook(points: np.ndarray, size: int, rounds: int = 15) -> np.ndarray:
 class MultiIndex:
     """Codebooks of both halves, and the number of rows in each cell."""
 
-    def __init__(self, sample: np.ndarray, size: int = CENTROIDS) -> None:
+    def __init__(self, sample: np.ndarray, size: int) -> None:
         self.half = sample.shape[1] // 2
         self.books = codebook(sample[:, : self.half], size), codebook(sample[:, self.half :], size)
         self.width = len(self.books[1])
@@ -113,8 +117,9 @@ def nearest(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
     ``vectors`` has vec_id and embedding; ``is_query`` marks the rows to search for, against
     all rows but those with the query's own id.  Returns query_id, rank (from 1), vec_id and
     score.  Vectors that are null or zero, hold null or non-finite components, have a null id
-    or a length other than the most common one take no part.  The index is approximate:
-    nearest rows in cells that a query does not visit are missed.
+    or a length other than the most common one take no part.  Repeated rows count once; an
+    id with several vectors is searched for with each, and each can be found.  The index is
+    approximate: nearest rows in cells that a query does not visit are missed.
     """
     spark = vectors.sparkSession
     vector = F.col("embedding").cast("array<double>")
@@ -126,14 +131,15 @@ def nearest(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
     if not sizes or k < 1:
         return spark.createDataFrame([], result)
     width = sizes[0]["n"]
-    valid = stored(valid.where(F.size("vector") == width), "vectors")
+    valid = valid.where(F.size("vector") == width).groupBy("vec_id", "vector").agg(F.max("is_query").alias("is_query"))
+    valid = stored(valid, "vectors")
     # Of equal vectors, only those with the smallest ids can be among the nearest of any query.
     copies = Window.partitionBy("vector").orderBy("vec_id")
     rows = valid.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1).select("vec_id", "vector")
 
     share = min(1.0, FIT_ROWS / sizes[0]["count"])
     sample = valid.where(F.pmod(F.xxhash64("vec_id", F.lit("fit")), F.lit(1 << 20)) <= share * (1 << 20)).select("vec_id", "vector").limit(2 * FIT_ROWS)
-    index = MultiIndex(np.array([r["vector"] for r in sorted(sample.collect())] or [[1.0] * width]))
+    index = MultiIndex(np.array([r["vector"] for r in sorted(sample.collect())] or [[1.0] * width]), centroids(sizes[0]["count"]))
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -154,7 +160,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
 
     dealt = celled.mapInArrow(deal, "vec_id long, vector array<double>, cell long, block long").repartition("block").sortWithinPartitions("block", "cell")
     blocks = stored(dealt.mapInArrow(_pack, "block long, ids binary, cells binary, vectors binary, held array<long>"), "vector-blocks")
-    enough = max(VISITED_ROWS + k, int(VISITED_SHARE * index.rows.sum()))
+    enough = max(VISITED_ROWS * k + 1, int(VISITED_SHARE * index.rows.sum()))
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, made = TaskContext.get().partitionId(), 0

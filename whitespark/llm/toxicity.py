@@ -25,16 +25,15 @@ THRESHOLD = 0.7
 
 # Bytes of the word beginnings that count beside whole words, since insults are inflected and compounded.
 BEGINNINGS = (5, 7)
-# A beginning that many harmless words share says little alone; several such words in one text say more.
-LEVELS = 3
 _HASH_BITS = np.uint64(44)
 
 
 def features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Words and word beginnings of a column as numbers, and the row of each.
 
-    The second and third occurrence in a text are features of their own; no feature
-    repeats within a row.
+    A beginning that many harmless words share says little alone, but several such words in
+    one text say more: the second, fourth, eighth occurrence and so on are features of their
+    own.  No feature repeats within a row.
     """
     found, rows = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     for words in word_windows(column):
@@ -51,10 +50,11 @@ def features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     # One number in the order of row and hash sorts much faster than two; a batch has fewer than 2**20 rows.
     key = np.sort(np.concatenate(rows).astype(np.uint64) << _HASH_BITS | mix(np.concatenate(found)) >> np.uint64(20))
     first = np.flatnonzero(np.append(True, key[1:] != key[:-1])[: len(key)])
-    level = np.arange(len(key)) - np.repeat(first, np.diff(np.append(first, len(key))))
-    key, level = key[level < LEVELS], level[level < LEVELS]
-    hashed = key & np.uint64((1 << 44) - 1)
-    return hashed | level.astype(np.uint64) << _HASH_BITS, (key >> _HASH_BITS).astype(np.int64)
+    count = np.arange(len(key)) - np.repeat(first, np.diff(np.append(first, len(key)))) + 1
+    counts = count & (count - 1) == 0
+    level = np.log2(count[counts]).astype(np.uint64)
+    hashed = key[counts] & np.uint64((1 << 44) - 1)
+    return hashed | level << _HASH_BITS, (key[counts] >> _HASH_BITS).astype(np.int64)
 
 
 class Classifier(NamedTuple):
@@ -97,9 +97,9 @@ def _telling_words(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior:
     """Words that make a text likelier toxic than not, and are commoner in toxic texts by five standard deviations.
 
     Most words of a text say nothing about it; a weight for each would fit chance.  A word in
-    fewer than three toxic texts, or one in fifty, may stem from copies of a single text.
+    no more than two toxic texts and one in fifty may stem from copies of a single text.
     """
-    least_texts = max(3, len(toxic) / 50)
+    least_texts = 2 + len(toxic) / 50
     words, counts = np.unique(np.concatenate(toxic), return_counts=True)
     words, counts = words[counts >= least_texts], counts[counts >= least_texts]
     known, others = np.unique(np.concatenate(unlabelled), return_counts=True)
@@ -109,6 +109,50 @@ def _telling_words(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior:
     return words[(prior * own >= 0.5 * usual) & (own - usual >= 5 * np.sqrt(usual / len(toxic)))]
 
 
+def toxic_share(toxic: list[np.ndarray], unlabelled: list[np.ndarray]) -> float:
+    """Share of toxic texts among the unlabelled ones, estimated from words that only toxic texts use.
+
+    If a word stands in half of all toxic texts, and in no harmless one, it stands in half that
+    share of the unlabelled texts.  Harmless texts only add to it, so the word with the
+    smallest ratio tells most; chance is allowed for with two standard deviations.
+    """
+    if not toxic or not unlabelled:
+        return 0.0
+    words, counts = np.unique(np.concatenate(toxic), return_counts=True)
+    words, own = words[counts > 2 + len(toxic) / 50], counts[counts > 2 + len(toxic) / 50] / len(toxic)
+    known, others = np.unique(np.concatenate([*unlabelled, words]), return_counts=True)  # each word is there at least once
+    usual = (others[np.searchsorted(known, words)] - 1) / len(unlabelled)
+    ratios = (usual + 2 * np.sqrt((usual + 1 / len(unlabelled)) / len(unlabelled))) / own
+    return float(min(ratios.min(initial=1.0), 1.0))
+
+
+class Risk(NamedTuple):
+    """Expected loss over toxic and over harmless texts, and the slope of each (weights, then bias)."""
+
+    toxic: float
+    harmless: float
+    toxic_slope: np.ndarray
+    harmless_slope: np.ndarray
+
+
+def risk(sets: tuple, weights: np.ndarray, bias: float, prior: float) -> Risk:
+    """Logistic risk from toxic and from unlabelled texts, a share ``prior`` of which is toxic.
+
+    Each of ``sets`` is (feature, text, number of texts).  The loss over harmless texts is that
+    of calling unlabelled texts toxic, less the part that their toxic ones cause.
+    """
+    margins = [bias + np.bincount(text, weights[word], n) for word, text, n in sets]
+    as_toxic = [1 / (1 + np.exp(-m)) for m in margins]
+
+    def slope(kind: int, error: np.ndarray) -> np.ndarray:
+        word, text, n = sets[kind]
+        return np.append(np.bincount(word, error[text], len(weights)), error.sum()) / n
+
+    harmless = np.logaddexp(0, margins[1]).mean() - prior * np.logaddexp(0, margins[0]).mean()
+    return Risk(prior * np.logaddexp(0, -margins[0]).mean(), harmless, prior * slope(0, as_toxic[0] - 1),
+                slope(1, as_toxic[1]) - prior * slope(0, as_toxic[0]))
+
+
 def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, steps: int = 800, rate: float = 0.05,
         sparsity: float = 1e-5, slack: float = 0.05) -> Classifier:
     """Fit a sparse linear classifier to the distinct features of texts.
@@ -134,17 +178,8 @@ def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, ste
     weights, bias = np.zeros(len(vocabulary)), base
     mean, spread = np.zeros(len(vocabulary) + 1), np.zeros(len(vocabulary) + 1)
     for step in range(1, steps + 1):
-        margins = [bias + np.bincount(text, weights[word], n) for word, text, n in sets]
-        as_toxic = [1 / (1 + np.exp(-m)) for m in margins]
-
-        def slope(kind: int, error: np.ndarray) -> np.ndarray:
-            word, text, n = sets[kind]
-            return np.append(np.bincount(word, error[text], len(weights)), error.sum()) / n
-
-        # Logistic losses: toxic texts called harmless; unlabelled texts less their toxic part called toxic.
-        harmless_risk = np.logaddexp(0, margins[1]).mean() - prior * np.logaddexp(0, margins[0]).mean()
-        harmless = slope(1, as_toxic[1]) - prior * slope(0, as_toxic[0])
-        gradient = prior * slope(0, as_toxic[0] - 1) + harmless if harmless_risk >= -slack else -harmless
+        found = risk(sets, weights, bias, prior)
+        gradient = found.toxic_slope + found.harmless_slope if found.harmless >= -slack else -found.harmless_slope
         mean = 0.9 * mean + 0.1 * gradient
         spread = 0.99 * spread + 0.01 * gradient**2
         scale = rate / (np.sqrt(spread / (1 - 0.99**step)) + 1e-4)
@@ -160,18 +195,22 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, limit: int = FIT_TEXTS) -> Classifier:
+def learn_toxicity(docs: DataFrame, labels: DataFrame, limit: int = FIT_TEXTS, share: float | None = None) -> Classifier:
     """Fit on texts of ``docs`` that are not held out; ``labels`` (doc_id, toxic) names the toxic ones.
 
-    The share of toxic texts comes from the same labels.  Rows with null ids or labels, and
-    labels of unknown documents, teach nothing.
+    ``share`` is that of toxic texts in the corpus.  If it is not given, it comes from the labels
+    if they name harmless texts too, else from the words of the texts (``toxic_share``).  Rows
+    with null ids or labels, and labels of unknown documents, teach nothing.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).where(F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
     labels = labels.select("doc_id", "toxic").where(~held_out(F.col("doc_id")))
-    prior = labels.agg(F.avg(F.col("toxic").cast("double"))).first()[0] or 0.0
+    known = labels.agg(F.avg(F.col("toxic").cast("double"))).first()[0] or 0.0
     # The chosen ids are few, whatever the size of the corpus, so the texts stay where they are.
     toxic = docs.join(F.broadcast(_some(labels.where("toxic = 1").select("doc_id").distinct(), limit)), "doc_id", "left_semi")
-    return fit(_word_sets(toxic), _word_sets(_some(docs, limit)), prior)
+    sets = _word_sets(toxic), _word_sets(_some(docs, limit))
+    if share is None:
+        share = known if known < 1 else toxic_share(*sets)
+    return fit(*sets, share)
 
 
 def with_toxicity(docs: DataFrame, classifier: Classifier) -> DataFrame:
