@@ -7,6 +7,8 @@ stage can be run again alone.  All but the last return the columns of
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,10 +20,22 @@ from whitespark.llm.simhash import with_components, with_fingerprints
 from whitespark.llm.toxicity import THRESHOLD, learn_toxicity, with_toxicity
 
 
+# Fewer words in common with a benchmark item are found in any text.
+LEAKED_WORDS = 8
+
+
+def _kept(docs: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows of ``docs`` that ``judge`` leaves; columns called like those it adds stay as they are."""
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    rest = F.struct(F.lit(0).alias("_"), *[F.col(f"`{c}`") for c in others]).alias("__others")
+    left = judge(docs.select("doc_id", "text", rest))
+    return left.select(*[F.col(f"__others.`{c}`") if c in others else F.col(c) for c in docs.columns])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the classifier does not reject."""
     classifier = learn_toxicity(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    return with_toxicity(docs, classifier).where(F.col("toxicity") < THRESHOLD).select(docs.columns)
+    return _kept(docs, lambda rows: with_toxicity(rows, classifier).where(F.col("toxicity") < THRESHOLD))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -32,12 +46,13 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near-duplicates."""
-    return with_components(with_fingerprints(docs)).where("is_first").select(docs.columns)
+    return _kept(docs, lambda rows: with_components(with_fingerprints(rows)).where("is_first"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that repeat no benchmark item."""
-    return with_leaks(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet")).where(F.size("leaks") == 0).select(docs.columns)
+    """Documents that repeat at least eight words of no benchmark item."""
+    leaked = F.exists("leaks", lambda leak: leak["matched"] >= LEAKED_WORDS)
+    return _kept(docs, lambda rows: with_leaks(rows, spark.read.parquet(f"{data_dir}/benchmark.parquet")).where(~leaked))
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
