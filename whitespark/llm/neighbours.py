@@ -24,7 +24,7 @@ from whitespark.llm.words import mix
 # Rows that the codebooks are fitted on; all rows are indexed.
 FIT_ROWS = 20_000
 # A query visits cells until they hold this share of the rows, and this many for each wanted neighbour.
-VISITED_SHARE = 0.6
+VISITED_SHARE = 0.7
 VISITED_ROWS = 10
 ROWS_PER_BLOCK = 8192
 QUERIES_PER_BLOCK = 512
