@@ -10,7 +10,7 @@ from pathlib import Path
 import duckdb
 
 TABLES = ("review_feed", "rule_terms", "brand_divisions", "theme_concepts", "catalog_lines", "snapshot_files",
-          "page_fetches")
+          "page_fetches", "reviewer_profiles")
 
 
 def _norm(v):

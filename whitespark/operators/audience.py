@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from whitespark.config import DEFAULT, AnalysisConfig
+from whitespark.functions.labels import focal_flag
 from whitespark.functions.rounding import mean_rounded, percent
 from whitespark.operators.marts import focal_scope
 
@@ -66,3 +68,33 @@ def brand_cross_shopping(fct: DataFrame, products_dim: DataFrame) -> DataFrame:
         "brand_name", "shared_reviewers", percent(F.col("shared_reviewers"), F.col("_all")).alias("pct_of_focal_reviewers"),
         mean_rounded(F.col("_focal_sum"), F.col("_focal_rated")).alias("focal_avg_rating"),
         mean_rounded(F.col("_sum"), F.col("_rated")).alias("brand_avg_rating"))
+
+
+def brand_after_need(fct: DataFrame, products_dim: DataFrame, config: AnalysisConfig = DEFAULT) -> DataFrame:
+    """Brands that reviewers turn to after voicing an unmet need with the focal brand.
+
+    An author's next brands are those of the first later day with reviews, counted from the day
+    a theme was first voiced.  ``usual_pct`` counts from the first focal review of any kind, so
+    a ``move_pct`` above it speaks for the need as the cause.  Reviews are first reduced to one
+    row per author and day; a window over an author holds no more rows than there are days."""
+    rows = fct.where(F.col("author_id").isNotNull() & F.col("review_date").isNotNull()).select(
+        "author_id", "review_date", "product_id", "is_focal", "desire_flag", "desire_category").join(
+        products_dim.select("product_id", "brand").where(F.col("brand").isNotNull()), "product_id")
+    days = rows.groupBy("author_id", "review_date").agg(
+        F.collect_set("brand").alias("_brands"), F.max("is_focal").alias("_focal"),
+        F.collect_set(F.when(F.col("is_focal") & F.col("desire_flag"), F.col("desire_category"))).alias("_themes"))
+    following = F.lead("_brands").over(Window.partitionBy("author_id").orderBy("review_date"))
+    # A NULL theme stands for any focal review, and a NULL brand for the author, moved or not.
+    starts = days.withColumn("_next", following).where("_focal").select(
+        "author_id", "review_date", "_next", F.explode(F.array_append("_themes", F.lit(None).cast("string"))).alias("desire_category"))
+    first = starts.groupBy("author_id", "desire_category").agg(F.min_by("_next", "review_date").alias("_next"))
+    brands = F.array_append(F.coalesce("_next", F.array().cast("array<string>")), F.lit(None).cast("string"))
+    counted = first.select("desire_category", F.explode(brands).alias("next_brand")).groupBy("desire_category", "next_brand").agg(
+        F.count(F.lit(1)).alias("movers"))
+    # From here on there is one row for each theme and brand.
+    reviewers = F.max(F.when(F.col("next_brand").isNull(), F.col("movers"))).over(Window.partitionBy("desire_category"))
+    shares = counted.withColumn("reviewers", reviewers).withColumn("move_pct", percent(F.col("movers"), F.col("reviewers")))
+    usual = F.max(F.when(F.col("desire_category").isNull(), F.col("move_pct"))).over(Window.partitionBy("next_brand"))
+    return shares.withColumn("usual_pct", F.coalesce(usual, F.lit(0.0))).where("desire_category is not null and next_brand is not null").select(
+        "desire_category", "next_brand", focal_flag(F.col("next_brand"), config.focal_spellings).alias("is_focal"),
+        "reviewers", "movers", "move_pct", "usual_pct")

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from whitespark.functions.matcher import any_of, term_ids
 from whitespark.functions.rounding import percent
 from whitespark.functions.text import unicode_lower
 from whitespark.operators.marts import focal_scope
+from whitespark.operators.ranking import numbered
 from whitespark.operators.star import desire_category, found_terms
+from whitespark.session import stored
 from whitespark.sources.rules import RuleSet
 
 MATCHED_RULES = ("complaint", "desire", "theme")
@@ -59,3 +61,39 @@ def theme_inner_word_audit(fct: DataFrame, rules: RuleSet) -> DataFrame:
     return strict.groupBy(F.col("desire_category").alias("theme"), desire_category(F.col("_ids"), rules).alias("strict_theme")).agg(
         F.count(F.lit(1)).alias("review_count"), F.count_if("is_focal").alias("focal_count"), F.count_if("desire_flag").alias("desire_count"),
         F.count_if(any_of(F.col("_ids"), rules.ids_of("desire"))).alias("strict_desire_count"))
+
+
+# Everything that is neither part of a word (letters, combining marks, digits, apostrophes) nor white space.
+_BREAK = r"[^\p{L}\p{M}\p{Nd}'\p{IsWhite_Space}]+"
+
+
+def phrases(text: Column) -> Column:
+    """The distinct phrases of two or three consecutive words, lower-cased, with only white space between the words."""
+    spaced = F.regexp_replace(F.translate(unicode_lower(text), "\u2019", "'"), r"\p{IsWhite_Space}+", " ")
+    stretches = F.transform(F.split(spaced, _BREAK), lambda part: F.split(F.btrim(part), " "))
+
+    def of_length(n: int) -> Column:
+        return F.flatten(F.transform(stretches, lambda words: F.transform(
+            F.when(F.size(words) >= n, F.sequence(F.lit(1), F.size(words) - (n - 1))).otherwise(F.array().cast("array<int>")),
+            lambda at: F.array_join(F.slice(words, at, n), " "))))
+
+    return F.array_distinct(F.concat(of_length(2), of_length(3)))
+
+
+def missing_theme_phrases(fct: DataFrame, min_reviews: int = 5) -> DataFrame:
+    """Phrases typical of desire reviews that no theme rule covers, as candidates for new terms.
+
+    ``excess`` is how many more reviews without a theme hold the phrase than would if themes
+    and phrases were unrelated.  Every review also counts towards an empty phrase, which
+    gives the totals in the same pass."""
+    rows = fct.where("desire_flag").select(
+        F.col("desire_category").isNull().alias("_unthemed"),
+        F.explode(F.array_append(F.coalesce(phrases(F.col("review_text")), F.array().cast("array<string>")), F.lit(""))).alias("phrase"))
+    counted = stored(rows.groupBy("phrase").agg(F.count_if("_unthemed").alias("unthemed_reviews"), F.count(F.lit(1)).alias("all_reviews")).where(
+        (F.col("unthemed_reviews") >= min_reviews) | (F.col("phrase") == "")), "phrase-counts")
+    totals = counted.where("phrase = ''").select(F.col("unthemed_reviews").alias("_u"), F.col("all_reviews").alias("_n"))
+    exact = F.col("unthemed_reviews").cast("decimal(19,0)") * F.col("_n") - F.col("all_reviews").cast("decimal(19,0)") * F.col("_u")
+    found = counted.where("phrase <> ''").crossJoin(F.broadcast(totals)).withColumn("_exact", exact).where("_exact > 0")
+    ranked = numbered(found, [F.col("_exact").desc(), F.col("phrase")], "rank")
+    return ranked.select("phrase", "unthemed_reviews", "all_reviews", (F.col("_exact").cast("double") / F.col("_n")).alias("excess"),
+                         F.col("rank").cast("int").alias("rank"))

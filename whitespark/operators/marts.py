@@ -41,6 +41,18 @@ def focal_scope(fct: DataFrame, desires: bool = False, themed: bool = False, dat
     return fct.where(F.coalesce(cond, F.lit(False)))
 
 
+def opportunity_score(count: Column, total: Column, rating_sum: Column, rated: Column, scale_max: int) -> Column:
+    """``(count / total) * (scale_max - mean rating)`` to four places; NULL without ratings."""
+    # (count / total) * (max - sum / rated) = count * (max * rated - sum) / (total * rated)
+    return F.when(rated > 0, round_ratio(count.cast("decimal(38,0)") * (rated * scale_max - rating_sum),
+                                         total.cast("decimal(38,0)") * rated, 4))
+
+
+def theme_order() -> list[Column]:
+    """Themes by score, then count, then name."""
+    return [F.col("opportunity_score").desc_nulls_last(), F.col("desire_count").desc(), F.col("desire_category").asc()]
+
+
 def _whitespace(rows: DataFrame, by: Sequence[str], scale_max: int) -> DataFrame:
     """Theme summary of themed desire rows, per ``by`` group (or overall)."""
     keys = [*by, "desire_category"]
@@ -53,15 +65,7 @@ def _whitespace(rows: DataFrame, by: Sequence[str], scale_max: int) -> DataFrame
     )
     group = Window.partitionBy(*by) if by else Window.partitionBy()
     total = F.sum("desire_count").over(group)
-    # (count / total) * (max - sum / rated) = count * (max * rated - sum) / (total * rated)
-    score = F.when(
-        F.col("_rated") > 0,
-        round_ratio(
-            F.col("desire_count").cast("decimal(38,0)") * (F.col("_rated") * scale_max - F.col("_rating_sum")),
-            total.cast("decimal(38,0)") * F.col("_rated"),
-            4,
-        ),
-    )
+    score = opportunity_score(F.col("desire_count"), total, F.col("_rating_sum"), F.col("_rated"), scale_max)
     scored = grouped.select(
         *keys,
         "desire_count",
@@ -72,10 +76,7 @@ def _whitespace(rows: DataFrame, by: Sequence[str], scale_max: int) -> DataFrame
         "unique_reviewers",
         score.alias("opportunity_score"),
     )
-    order = Window.partitionBy(*by) if by else Window.partitionBy()
-    order = order.orderBy(F.col("opportunity_score").desc_nulls_last(), F.col("desire_count").desc(),
-                          F.col("desire_category").asc())
-    return scored.withColumn("rank", F.row_number().over(order))
+    return scored.withColumn("rank", F.row_number().over(group.orderBy(*theme_order())))
 
 
 def whitespace_summary(fct: DataFrame, config: AnalysisConfig = DEFAULT) -> DataFrame:
@@ -99,6 +100,34 @@ def brand_whitespace_matrix(fct: DataFrame, products: DataFrame, config: Analysi
     return _whitespace(rows, ["brand_name"], config.rating_scale_max)
 
 
+def market_periods(profiles: DataFrame) -> DataFrame:
+    """The days from ``_from`` up to, not including, ``_until`` in which an author had a market.
+
+    Of several profile rows for one day, the one with the greatest id holds.  An author's
+    periods never overlap, so a review meets one at most."""
+    daily = profiles.where(F.col("author_id").isNotNull() & F.col("valid_from").isNotNull()).groupBy("author_id", "valid_from").agg(
+        F.max_by("market", "profile_id").alias("market"))
+    until = F.lead("valid_from").over(Window.partitionBy("author_id").orderBy("valid_from"))
+    return daily.select("author_id", "market", F.col("valid_from").alias("_from"), until.alias("_until"))
+
+
+def market_whitespace(fct: DataFrame, profiles: DataFrame, config: AnalysisConfig = DEFAULT) -> DataFrame:
+    """Rank the focal brand's unmet-need themes within each market.
+
+    A review belongs to the market its author had on the day of the review, ``unknown`` when
+    there is none.  ``overall_rank`` is the rank of the theme over all markets."""
+    rows = focal_scope(fct, desires=True, themed=True).select(
+        "product_id", "author_id", "rating", "sentiment_bucket", "desire_category", "review_date")
+    periods = market_periods(profiles).withColumnRenamed("author_id", "_author")
+    day = F.col("review_date")
+    held = (F.col("author_id") == F.col("_author")) & (day >= F.col("_from")) & (F.col("_until").isNull() | (day < F.col("_until")))
+    placed = rows.join(periods, held, "left").withColumn("market", F.coalesce("market", F.lit("unknown")))
+    overall = _whitespace(rows, [], config.rating_scale_max).select("desire_category", F.col("rank").alias("overall_rank"))
+    return _whitespace(placed, ["market"], config.rating_scale_max).drop("product_count").join(overall, "desire_category").select(
+        "market", "desire_category", "desire_count", "pct_of_all_desires", "avg_rating", "negative_review_count",
+        "unique_reviewers", "opportunity_score", "rank", "overall_rank")
+
+
 def _signal_rates(n: Column) -> dict[str, Column]:
     return {
         "desire_rate": percent(F.col("desire_count"), n),

@@ -8,7 +8,7 @@ reduction.  Failures are reported, never raised.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -66,6 +66,11 @@ class Suite:
         out += [(t, c, "relationships") for t, c, _, _ in self.relationships]
         return out
 
+    def of_tables(self, names: Collection[str]) -> "Suite":
+        """The checks on some of the tables only."""
+        return Suite({t: c for t, c in self.not_null.items() if t in names}, [u for u in self.unique if u[0] in names],
+                     [a for a in self.accepted if a[0] in names], [r for r in self.relationships if r[0] in names])
+
 
 def declared_suite(theme_labels: Sequence[str], config: AnalysisConfig = DEFAULT) -> Suite:
     """The declared suite: 39 not-null, 9 unique, 6 accepted-values and 2

@@ -44,32 +44,56 @@ def _desc_nulls_high(c: str) -> list:
     return [F.col(c).isNull(), F.col(c)]
 
 
-def stg_products(raw: DataFrame, config: AnalysisConfig = DEFAULT) -> DataFrame:
-    """One current row per product_id (NULL ids form one group).
+def latest_product_row(raw: DataFrame) -> DataFrame:
+    """Name, brand and price in the latest raw row of each product, as one comparable value.
 
-    Name, brand and price come from the product's latest raw row: the
-    greatest submission time compared as text, then the greatest name, brand
-    and price, NULL ranking above every value.  A single max() over a struct
-    key is partially aggregated per partition, so a product holding a large
-    share of the rows costs one row per partition in the shuffle.
-    """
+    The latest row has the greatest submission time compared as text, then the greatest name,
+    brand and price, NULL ranking above every value.  The value of several tables is the
+    greatest of theirs.  A single max() over a struct key is partially aggregated per partition,
+    so a product holding a large share of the rows costs one row per partition in the shuffle."""
     key = F.struct(
         *_desc_nulls_high("submission_time"),
         *_desc_nulls_high("product_name"),
         *_desc_nulls_high("brand_name"),
         *_desc_nulls_high("price_usd"),
     )
-    latest = raw.select("product_id", "submission_time", "product_name", "brand_name", "price_usd") \
-        .groupBy("product_id").agg(F.max(key).alias("_latest"))
+    return raw.select("product_id", "submission_time", "product_name", "brand_name", "price_usd") \
+        .groupBy("product_id").agg(F.max(key).alias("latest"))
+
+
+def named_products(latest: DataFrame, config: AnalysisConfig = DEFAULT) -> DataFrame:
+    """Current products from their latest rows, with a price tier."""
     return latest.select(
         "product_id",
-        F.col("_latest.product_name").alias("product_name"),
-        F.col("_latest.brand_name").alias("brand_name"),
-        F.col("_latest.price_usd").alias("price_usd"),
-        price_tier(F.col("_latest.price_usd"), config.tier_low, config.tier_high).alias("price_tier"),
+        F.col("latest.product_name").alias("product_name"),
+        F.col("latest.brand_name").alias("brand_name"),
+        F.col("latest.price_usd").alias("price_usd"),
+        price_tier(F.col("latest.price_usd"), config.tier_low, config.tier_high).alias("price_tier"),
     )
 
 
+def stg_products(raw: DataFrame, config: AnalysisConfig = DEFAULT) -> DataFrame:
+    """One current row per product_id (NULL ids form one group): name, brand and price of its latest raw row."""
+    return named_products(latest_product_row(raw), config)
+
+
+REQUIRED = ("author_id", "product_id", "rating", "product_name", "brand_name")
+
+
+def with_set_aside_reason(raw: DataFrame, config: AnalysisConfig = DEFAULT) -> DataFrame:
+    """Raw rows with the reason why they would break a declared test, or NULL.
+
+    The reason is the first column of ``REQUIRED`` that is NULL; ``shared_key`` marks every row
+    whose review key also belongs to another review, as two rows of the fact would share it."""
+    missing = F.coalesce(*[F.when(F.col(c).isNull(), F.lit(c)) for c in REQUIRED])
+    marked = raw.withColumn("_missing", missing)
+    shared = review_key_collisions(stg_reviews(marked.where("_missing is null"), config)).select(F.col("review_id").alias("_shared"))
+    # Rows that are set aside already look for no key.
+    key = F.when(F.col("_missing").isNull(), review_key(*[F.col(c) for c in DEDUP_KEYS]))
+    return marked.join(shared, key == F.col("_shared"), "left").select(
+        F.coalesce("_missing", F.when(F.col("_shared").isNotNull(), F.lit("shared_key"))).alias("reason"), *raw.columns)
+
+
 def stg_catalog(catalog_lines: DataFrame) -> DataFrame:
     """Non-blank catalog lines with renamed columns and the untrimmed length.
 

@@ -1,7 +1,7 @@
 """Review jobs: each reads a data folder and returns one result.
 
-``data_dir`` holds ``review_feed``, ``rule_terms``, ``brand_divisions`` and
-``theme_concepts`` as Parquet tables.  The focal brand and thresholds come
+``data_dir`` holds ``review_feed``, ``rule_terms``, ``brand_divisions``,
+``theme_concepts``, ``reviewer_profiles`` and ``snapshot_files`` as Parquet tables.  The focal brand and thresholds come
 from ``AnalysisConfig``.
 """
 
@@ -9,9 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from whitespark.operators import audience, evidence, insights, lexicon, marts, staging, star
+from whitespark.operators import audience, confidence, evidence, insights, lexicon, marts, prices, staging, star
+from whitespark.operators.catalog import extract_listings
 from whitespark.plans.model import ReviewModel
 from whitespark.session import stored
+from whitespark.sources.snapshots import read_snapshots, snapshot_lines
+from whitespark.sources.tables import read_table, snapshot_files
 
 
 def stg_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -299,3 +302,46 @@ def competitive_gap_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = m.use("fct_reviews", stored(m.fct_reviews.drop("review_text", "review_title", "desire_text"), "review-labels"))
     m.use("focal_fct_reviews", labelled)
     return insights.competitive_gap_ranking(labelled, m.dim_products, m.whitespace_summary, m.top_peers)
+
+
+def _labels_only(model: ReviewModel) -> DataFrame:
+    """Focal reviews without their texts, labelled once for several readers."""
+    columns = ("product_id", "author_id", "rating", "review_date", "is_focal", "sentiment_bucket", "desire_flag", "desire_category")
+    return model.use("focal_fct_reviews", stored(model.focal_fct_reviews.select(*columns), "focal-labels"))
+
+
+def market_whitespace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The focal brand's unmet-need themes ranked within each market."""
+    m = ReviewModel(spark, data_dir)
+    profiles = read_table(spark, data_dir, "reviewer_profiles", ["profile_id", "author_id", "market", "valid_from"])
+    return marts.market_whitespace(_labels_only(m), profiles, m.config)
+
+
+def theme_rank_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each theme would rank first, had other reviewers written."""
+    m = ReviewModel(spark, data_dir)
+    return confidence.theme_rank_confidence(_labels_only(m), m.whitespace_summary, m.config)
+
+
+def brand_after_need(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Brands that reviewers turn to after voicing a need, against what is usual."""
+    m = ReviewModel(spark, data_dir).store_products()
+    return audience.brand_after_need(m.fct_reviews, m.dim_products, m.config)
+
+
+def missing_theme_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Phrases typical of desire reviews that got no theme."""
+    return lexicon.missing_theme_phrases(ReviewModel(spark, data_dir).fct_reviews)
+
+
+def price_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews of a product before and after each change of its price."""
+    m = ReviewModel(spark, data_dir)
+    return prices.price_change_impact(m.labelled_reviews, m.raw, m.rules)
+
+
+def listing_review_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every product that retailers list, with what reviewers say about it."""
+    m = ReviewModel(spark, data_dir).store_products()
+    listings = extract_listings(snapshot_lines(read_snapshots(snapshot_files(spark, data_dir))))
+    return prices.listing_review_evidence(listings, m.fct_reviews, m.dim_products)

@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from whitespark.operators import insights, quality
-from whitespark.operators.staging import stg_catalog
+from whitespark.operators.staging import stg_catalog, with_set_aside_reason
 from whitespark.plans.model import ReviewModel
-from whitespark.session import fresh_work_dir, named_dir
+from whitespark.session import fresh_work_dir, named_dir, stored
 from whitespark.sources.published import Build, open_published
 from whitespark.sources.tables import read_table
 
@@ -70,6 +70,27 @@ def refresh_review_marts(model: ReviewModel, root: str) -> DataFrame:
     return insights.theme_movement(previous, model.whitespace_summary)
 
 
+def publish_clean_marts(model: ReviewModel, root: str) -> DataFrame:
+    """Build all review tables under ``root`` from the raw rows that break no declared test.
+
+    The other rows are stored as ``set_aside_reviews`` with the reason, and returned.  The
+    declared tests run on the built tables and are stored as ``quality_report``.  Should one
+    fail all the same, nothing is published and the tables of the last run stay."""
+    build = Build(model.spark, root)
+    checked = stored(with_set_aside_reason(model.raw, model.config), "checked-reviews")
+    aside = build.store("set_aside_reviews", checked.where("reason is not null"))
+    clean = ReviewModel(model.spark, model.data_dir, model.config, raw=checked.where("reason is null").drop("reason"))
+    _build(clean, build, VIEWS + STAR + MARTS)
+    suite = quality.declared_suite(model.rules.theme_labels, model.config).of_tables(build.tables)
+    nulls = quality.counted_nulls(model.spark, build.null_counts, suite)
+    report = build.store("quality_report", quality.quality_report(build.tables, suite, nulls))
+    failed = [f"{r.table_name}.{r.column_name} {r.test}" for r in report.where("not passed").collect()]
+    if failed:
+        raise ValueError("declared tests failed: " + ", ".join(failed))
+    build.publish()
+    return aside
+
+
 def refresh_dashboard(model: ReviewModel, root: str) -> DataFrame:
     """One build of the star and marts, then every dashboard dataset derived
     from the stored marts and stored as its own table; returns row counts."""
@@ -101,6 +122,11 @@ def build_review_marts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_review_marts(ReviewModel(spark, data_dir), named_dir(spark, "review-marts"))
 
 
+def publish_clean_marts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the tables built from clean rows in their folder under the shared one; returns the rows set aside."""
+    return publish_clean_marts(ReviewModel(spark, data_dir), named_dir(spark, "clean-marts", data_dir))
+
+
 def refresh_dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh every dashboard dataset in its folder under the shared one; a rerun replaces them."""
     return refresh_dashboard(ReviewModel(spark, data_dir), named_dir(spark, "dashboard"))
