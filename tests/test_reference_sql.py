@@ -22,7 +22,8 @@ def test_matches_reference_sql(spark, sf001, name):
 
 @pytest.mark.parametrize("name", ["stg_reviews", "stg_products", "fct_reviews", "whitespace_summary",
                                   "duplicate_review_groups", "stg_catalog", "read_snapshots",
-                                  "snapshot_quarantine", "competitor_benchmarks", "product_performance"])
+                                  "snapshot_quarantine", "competitor_benchmarks", "product_performance",
+                                  "market_whitespace", "brand_after_need", "price_change_impact", "missing_theme_phrases"])
 def test_matches_reference_sql_on_odd_rows(spark, data_root, name):
     odd = data_root / "odd"
     if not odd.exists():
