@@ -174,10 +174,6 @@ def _compare(table: pa.Table, starts: np.ndarray) -> Iterator[pa.RecordBatch]:
     offsets = lists.offsets.to_numpy().astype(np.int64)
     offsets, values = offsets - offsets[0], lists.flatten().to_numpy()
     size = np.diff(offsets)
-    # Every shingle of every row as one sorted list of keys (row, shingle).
-    shingle = np.unique(values, return_inverse=True)[1]
-    distinct = int(shingle.max(initial=0)) + 1
-    keys = np.sort(np.repeat(np.arange(n), size) * distinct + shingle)
     # Where the shared shingle stands in each row, which bounds what two rows can share before and after it.
     place = np.flatnonzero(values == np.repeat(table["token"].to_numpy(), size)) - offsets[:-1]
     later = ends - np.arange(n) - 1
@@ -193,9 +189,16 @@ def _compare(table: pa.Table, starts: np.ndarray) -> Iterator[pa.RecordBatch]:
         near_a, near_b = a[near], b[near]
         for few in _portions(size[near_a]):
             a, b = near_a[few], near_b[few]
+            # Every shingle of the rows in these pairs as one sorted list of keys (row, shingle).
+            rows = np.unique(np.append(a, b))
+            begin = np.cumsum(size[rows]) - size[rows]
+            shingle = np.unique(values[np.repeat(offsets[rows] - begin, size[rows]) + np.arange(int(size[rows].sum()))], return_inverse=True)[1]
+            distinct = int(shingle.max(initial=0)) + 1
+            keys = np.sort(np.repeat(np.arange(len(rows)), size[rows]) * distinct + shingle)
             own = np.repeat(np.arange(len(a)), size[a])
             step = np.arange(len(own)) - np.repeat(np.cumsum(size[a]) - size[a], size[a])
-            wanted = b[own] * distinct + shingle[offsets[a][own] + step]
+            row_a, row_b = np.searchsorted(rows, a), np.searchsorted(rows, b)
+            wanted = row_b[own] * distinct + shingle[begin[row_a][own] + step]
             common = keys[np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)] == wanted
             shared = np.bincount(own, common, len(a))
             # A pair with an earlier shingle in common counts in the group of that one.
@@ -329,23 +332,33 @@ def _linked(docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     firsts = groups.groupBy("n", "members").agg(F.min(F.struct("rare", unsigned.alias("unsigned"), "token")).alias("least")).select("least.token")
     postings = stored(postings.select("token", "line_id").join(firsts, "token"), "line-tokens")
 
-    wanted = spark.sparkContext.broadcast(_bits(postings.select("line_id").distinct()))
+    # The whole of a text is read where it first stands.
+    wanted = postings.select("line_id").distinct().join(sets, "line_id").select("line_id", "first.*")
+    wanted = stored(wanted.withColumn("home", F.xxhash64("doc", "copy")), "line-homes")
+    place = F.col("line_id").bitwiseXOR(F.col("home"))
+    homes = spark.sparkContext.broadcast(_bits(wanted.select(F.explode(F.array("home", place)))))
 
     def read_again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """All shingles of the lines that may match others."""
         for batch in batches:
+            batch = batch.filter(pa.array(_has_bit(homes.value, batch.column(1).to_numpy().view(np.uint64))))
             for at in range(0, len(batch), ROWS):
-                lines = Lines(batch.column(0).slice(at, ROWS))
-                line_id = lines.identities()
-                chosen = np.zeros(len(line_id), bool)
-                chosen[np.unique(line_id, return_index=True)[1]] = True
-                lines.only(chosen & (lines.size > 0) & _has_bit(wanted.value, line_id.view(np.uint64)))
+                some = batch.slice(at, ROWS)
+                lines = Lines(some.column(0))
+                line_id, home = lines.identities(), some.column(1).to_numpy()[lines.row]
+                place = line_id ^ home
+                known = np.flatnonzero((lines.size > 0) & _has_bit(homes.value, place.view(np.uint64)))
+                chosen = np.zeros(len(place), bool)
+                chosen[known[np.unique(place[known], return_index=True)[1]]] = True
+                lines.only(chosen)
                 found, size = _ordered(lines, rarity.value)
                 used = np.flatnonzero(size)
-                yield pa.RecordBatch.from_arrays([pa.array(line_id[used]), _pack(found, np.cumsum(size[used]), size[used])], ["line_id", "shingles"])
+                yield pa.RecordBatch.from_arrays([pa.array(line_id[used]), pa.array(home[used]), _pack(found, np.cumsum(size[used]), size[used])],
+                                                 ["line_id", "home", "shingles"])
 
-    texts = docs.select("text").mapInArrow(read_again, "line_id long, shingles array<long>").groupBy("line_id").agg(F.first("shingles").alias("shingles"))
-    tiled = in_tiles(postings, ["token"], F.col("line_id"), TILE).join(texts.join(sets, "line_id").select("line_id", "first.doc", "first.copy", "first.line", "shingles"), "line_id")
+    texts = docs.select("text", F.xxhash64("doc", "copy").alias("home")).mapInArrow(read_again, "line_id long, home long, shingles array<long>")
+    texts = texts.join(wanted, ["line_id", "home"]).drop("home")
+    tiled = in_tiles(postings, ["token"], F.col("line_id"), TILE).join(texts, "line_id")
     tiled = tiled.repartition("token", "low", "high").sortWithinPartitions("token", "low", "high")
     return lines, sets, tiled.mapInArrow(_matches, LINKS)
 

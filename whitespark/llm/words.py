@@ -77,12 +77,14 @@ def word_windows(column: pa.Array, word: np.ndarray = LETTER_OR_DIGIT, tail: np.
     be in the middle of a row.
     """
     data, ends = text_bytes(column)
+    marks = word.astype(np.uint8).tobytes()
     begin = 0
     while begin < len(data):
         size = WINDOW
         while True:
             stop = min(begin + size, len(data))
-            inside = word[data[begin:stop]]
+            raw = data[begin:stop].tobytes()
+            inside = np.frombuffer(raw.translate(marks), bool)  # several times faster than indexing
             if stop == len(data):
                 break
             gap = len(inside) - 1 - int(np.argmin(inside[::-1]))
@@ -91,7 +93,7 @@ def word_windows(column: pa.Array, word: np.ndarray = LETTER_OR_DIGIT, tail: np.
                 inside = inside[: gap + 1]
                 break
             size *= 2
-        piece = _LOWER[data[begin:stop]]
+        piece = np.frombuffer(raw.translate(_LOWER.tobytes()), np.uint8)[: stop - begin]
         cut = np.zeros(len(piece) + 1, bool)
         cut[ends[np.searchsorted(ends, begin) : np.searchsorted(ends, stop, "right")] - begin] = True
         cut[0] = cut[-1] = True
@@ -103,7 +105,9 @@ def word_windows(column: pa.Array, word: np.ndarray = LETTER_OR_DIGIT, tail: np.
         start, end = np.flatnonzero(first), np.flatnonzero(last) + 1
         up, down = _power(len(piece) + 1)
         total = np.zeros(len(piece) + 1, np.uint64)
-        np.cumsum((piece.astype(np.uint64) + np.uint64(1)) * up[: len(piece)], out=total[1:])
+        terms = np.multiply(piece, up[: len(piece)], dtype=np.uint64)
+        terms += up[: len(piece)]
+        np.cumsum(terms, out=total[1:])
         hashed = mix((total[end] - total[start]) * down[start])
         # Words of a row are those before its end but not before the end of the row above.
         top = np.searchsorted(ends, begin, "right") - 1
