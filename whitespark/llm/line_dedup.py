@@ -357,7 +357,8 @@ def _linked(docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
                                                  ["line_id", "home", "shingles"])
 
     texts = docs.select("text", F.xxhash64("doc", "copy").alias("home")).mapInArrow(read_again, "line_id long, home long, shingles array<long>")
-    texts = texts.join(wanted, ["line_id", "home"]).drop("home")
+    # Compared by their bits, the homes are no join key, and the next join needs no further shuffle of the shingles.
+    texts = texts.withColumnRenamed("home", "read_at").join(wanted, "line_id").where(F.col("read_at").bitwiseXOR(F.col("home")) == 0).drop("home", "read_at")
     tiled = in_tiles(postings, ["token"], F.col("line_id"), TILE).join(texts, "line_id")
     tiled = tiled.repartition("token", "low", "high").sortWithinPartitions("token", "low", "high")
     return lines, sets, tiled.mapInArrow(_matches, LINKS)
