@@ -125,6 +125,29 @@ def test_snapshot_pages_gate_and_rerun(spark):
     assert stored[("b", D1)].startswith("# T")
 
 
+def _stored_pages(spark, root):
+    return {(r.slug, r.snapshot_date): r.content for r in pages.read_stored_snapshots(spark, root).collect()}
+
+
+def test_sources_share_the_folder_of_a_day(spark, tmp_path):
+    root = str(tmp_path / "snapshots")
+    snaps = spark.range(300).selectExpr("concat('s', id) AS slug", "date'2026-01-05' + int(id % 2) AS snapshot_date", "'u' AS url",
+                                        "timestamp'2026-01-05 08:00:00' AS fetched_at", "concat('page ', id) AS content")
+    pages.write_snapshots(snaps, root)
+    pages.write_snapshots(snaps.where("slug = 's4'").withColumn("content", F.lit("new")), root)
+    assert _stored_pages(spark, root) == {(r.slug, r.snapshot_date): "new" if r.slug == "s4" else r.content for r in snaps.collect()}
+    assert sum(len(folders) for _, folders, _ in os.walk(root)) == 2
+
+
+def test_store_with_a_folder_for_each_source_is_carried_on(spark, tmp_path):
+    root = str(tmp_path / "snapshots")
+    schema = "slug string, snapshot_date date, url string, fetched_at timestamp, content string"
+    spark.createDataFrame([("a", D1, "u", None, "old"), ("b", D1, "u", None, "old"), ("a", D2, "u", None, "old")], schema).write.partitionBy(
+        "snapshot_date", "slug").parquet(root)
+    pages.write_snapshots(spark.createDataFrame([("a", D1, "u", None, "new")], schema), root)
+    assert _stored_pages(spark, root) == {("a", D1): "new", ("b", D1): "old", ("a", D2): "old"}
+
+
 def test_visible_text_drops_scripts_and_decodes(spark):
     df = spark.createDataFrame([("<p>A&amp;B&nbsp;&eacute;</p><script>x='</p>'</script><!-- c -->  z",)], "h string")
     assert df.select(pages.visible_text(F.col("h"))).first()[0] == "A&B é z"

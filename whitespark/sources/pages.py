@@ -13,12 +13,14 @@ from __future__ import annotations
 import html
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from whitespark.config import DEFAULT, AnalysisConfig
+from whitespark.session import stored
 
 _INVISIBLE = r"(?is)<script\b[^>]*>.*?(</script\s*>|\z)|<style\b[^>]*>.*?(</style\s*>|\z)|<!--.*?(-->|\z)"
 _HEAD = r"(?is)<head\b[^>]*>.*?(</head\s*>|\z)"
@@ -32,6 +34,10 @@ def decode_entities(text: pd.Series) -> pd.Series:
     return text.map(_unescape)
 
 
+# Else Spark converts a page again for each filter on the result.
+decode_entities = decode_entities.asNondeterministic()
+
+
 def _unescape(text: str | None) -> str | None:
     try:
         return html.unescape(text) if isinstance(text, str) else None
@@ -98,26 +104,41 @@ def snapshot_pages(fetches: DataFrame, config: AnalysisConfig = DEFAULT) -> Data
     ).where(F.col("content").isNotNull())
 
 
+STORED_SNAPSHOT_SCHEMA = "url string, fetched_at timestamp, content string, snapshot_date date, slug string"
+
+
 def write_snapshots(snapshots: DataFrame, root: str) -> None:
-    """Store snapshots partitioned by day and source.
+    """Store snapshots in one folder per day, so that more sources make no more folders.
 
-    Dynamic partition overwrite replaces only the (day, source) partitions
-    being written, so a same-day rerun replaces that source and every other
-    day and source stays."""
+    A same-day rerun replaces the snapshots of the sources being written: what the
+    store has of other sources on those days is written again with them, and dynamic
+    partition overwrite leaves every other day as it is.  A store that still has a
+    folder for each source is brought into this form as a whole."""
+    spark = snapshots.sparkSession
+    try:
+        earlier = read_stored_snapshots(spark, root)
+    except AnalysisException:  # there is no store yet
+        pass
+    else:
+        snapshots = stored(snapshots, "new-snapshots")
+        by_source = "/slug=" in (earlier.select(F.input_file_name()).first() or [""])[0]
+        if not by_source:
+            days = [row[0] for row in snapshots.select("snapshot_date").distinct().collect()]
+            earlier = earlier.where(F.col("snapshot_date").isin(days) | F.col("snapshot_date").isNull())
+        written = snapshots.select(F.col("snapshot_date").alias("day"), F.col("slug").alias("source")).distinct()
+        replaced = F.col("snapshot_date").eqNullSafe(F.col("day")) & F.col("slug").eqNullSafe(F.col("source"))
+        snapshots = snapshots.unionByName(earlier.join(written, replaced, "left_anti"))
     (
-        snapshots.repartition("snapshot_date", "slug")
+        snapshots.hint("rebalance", F.col("snapshot_date"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("snapshot_date", "slug")
+        .partitionBy("snapshot_date")
         .parquet(root)
     )
 
 
-STORED_SNAPSHOT_SCHEMA = "url string, fetched_at timestamp, content string, snapshot_date date, slug string"
-
-
 def read_stored_snapshots(spark, root: str) -> DataFrame:
-    """Snapshots stored by ``write_snapshots``; the partition columns are typed
-    by the schema, not guessed from folder names."""
+    """Snapshots stored by ``write_snapshots``; the day is typed by the schema, not
+    guessed from folder names."""
     return spark.read.schema(STORED_SNAPSHOT_SCHEMA).parquet(root).select(
         "slug", "snapshot_date", "url", "fetched_at", "content")
